@@ -43,16 +43,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
-    directory.  Raises when neither is set: callers on a cluster must name a
-    shared folder rather than let a job write to local disk.
+    directory.  When neither is set, a folder under the SQL warehouse
+    (``spark.sql.warehouse.dir``, which a cluster keeps on shared storage)
+    is named as the SparkContext's checkpoint directory and used.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_logweave_checkpoints"
+        spark.sparkContext.setCheckpointDir(value)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
