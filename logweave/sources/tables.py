@@ -31,11 +31,9 @@ def stream_table(
     first micro-batch, new ones as they land.  The schema comes from the
     current table so the stream needs no inference.
     """
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir.rstrip("/")).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir.rstrip("/"))

@@ -16,7 +16,8 @@ from logweave.plans.words import words
 from logweave.session import scratch_path
 from logweave.sources.tables import stream_table
 from logweave.streaming.feed import DEDUP_DELAY, deduplicated
-from logweave.streaming.runner import Changelog, run_changelog, window_columns
+from logweave.sources.jdbc import JdbcSnapshotSink
+from logweave.streaming.runner import Changelog, run_changelog, start, window_columns
 
 SPACE = " "
 
@@ -101,6 +102,24 @@ def running_word_count_job(spark: SparkSession, tables_dir: str, trigger: str |
     return log.latest(spark, ["word"])
 
 
+def persisted_word_count(
+    lines: DataFrame,
+    url: str,
+    checkpoint: str,
+    table: str = "wordcount",
+    properties: dict[str, str] | None = None,
+    trigger: str | None = None,
+):
+    """Running word counts whose full snapshot is written to a database after each batch.
+
+    The snapshot rows carry their batch id; a retried batch is detected and
+    never written twice (see :class:`~logweave.sources.jdbc.JdbcSnapshotSink`).
+    """
+    sink = JdbcSnapshotSink(url, table, properties)
+    writer = running_word_counts(lines).writeStream.outputMode("complete").foreachBatch(sink)
+    return start(writer, checkpoint, trigger)
+
+
 def folder_word_count(
     spark: SparkSession,
     folder: str,
