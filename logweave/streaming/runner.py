@@ -57,7 +57,7 @@ class Changelog:
 
     def initialize(self, spark: SparkSession) -> None:
         """Write an empty batch ``-1`` so the folder is readable before any batch."""
-        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
+        spark.createDataFrame([], self.schema).coalesce(1).write.mode("overwrite").parquet(
             f"{self.path}/batch_id=-1"
         )
 

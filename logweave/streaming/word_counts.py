@@ -50,7 +50,7 @@ def running_word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def topic_lines(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Decoded text of de-duplicated topic records (undecodable ones dropped)."""
-    unique = deduplicated(records, delay)
+    unique = deduplicated(records.select("topic", "partition", "offset", "broker_ts", "value"), delay)
     return unique.select("broker_ts", utf8_text("value").alias("line")).where(
         F.col("line").isNotNull()
     )
