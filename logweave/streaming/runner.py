@@ -44,8 +44,8 @@ class Changelog:
 
     ``write_batch`` is a ``foreachBatch`` function: it overwrites the
     folder of its batch id, so a retried batch replaces its own rows.
-    ``latest`` keeps the newest row per key (``max_by`` on the batch id, a
-    partial aggregate per task before the shuffle).
+    ``latest`` keeps the newest row per key (``max_by`` on the batch id,
+    combined per task before the shuffle).
     """
 
     def __init__(self, path: str, schema: StructType):
@@ -68,11 +68,13 @@ class Changelog:
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         rows = self.read(spark)
         values = [c for c in self.schema.fieldNames() if c not in keys]
+        # A key occurs at most once per batch, so one max_by per column picks
+        # the same (newest) row for every column, and each stays a primitive
+        # aggregate that Spark combines in a hash table before the shuffle.
         newest = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
+            *[F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in values]
         )
-        expanded = newest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-        return expanded.select(*self.schema.fieldNames())
+        return newest.select(*self.schema.fieldNames())
 
 
 def run_changelog(
