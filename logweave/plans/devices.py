@@ -46,6 +46,30 @@ def device_traffic_top(device_log: DataFrame, n: int = 10) -> DataFrame:
     return top.select("rank", "device_id", "first_ts_ms", "up_flow", "down_flow")
 
 
+# Times outside years 1900..2200 get no day rather than failing the job.
+_MIN_MS, _MAX_MS = -2208988800000, 7258118400000
+
+
+def device_daily_traffic(device_log: DataFrame) -> DataFrame:
+    """Upload and download bytes and line count per (device, UTC day of ts_ms).
+
+    The daily base table behind the overall ranking: trends per device and
+    day can be read from it without rescanning the raw log.  A time outside
+    the years 1900 to 2200 gives a NULL day.
+    """
+    valid = valid_device_traffic(device_log)
+    ts = F.col("ts_ms")
+    day = F.when(
+        (ts >= _MIN_MS) & (ts < _MAX_MS),
+        F.date_format(F.timestamp_millis(ts), "yyyy-MM-dd"),
+    )
+    return valid.groupBy("device_id", day.alias("day")).agg(
+        F.sum("up_flow").cast("long").alias("up_flow"),
+        F.sum("down_flow").cast("long").alias("down_flow"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def total_device_traffic(device_log: DataFrame) -> DataFrame:
     """One row: total upload and download bytes over all valid lines."""
     return valid_device_traffic(device_log).agg(
@@ -66,6 +90,10 @@ def device_traffic_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_traffic_top(_log(spark, tables_dir))
 
 
+def device_daily_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_daily_traffic(_log(spark, tables_dir))
+
+
 def total_device_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_device_traffic(_log(spark, tables_dir))
 
@@ -105,3 +133,13 @@ TOTAL_DEVICE_TRAFFIC_SQL = f"""
 SELECT CAST(sum(up_flow) AS BIGINT) AS total_up, CAST(sum(down_flow) AS BIGINT) AS total_down
 FROM ({_VALID}) AS v
 """
+
+DEVICE_DAILY_TRAFFIC_SQL = f"""
+SELECT device_id,
+       CASE WHEN ts_ms >= -2208988800000 AND ts_ms < 7258118400000
+            THEN strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d') END AS day,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       count(*) AS lines
+FROM ({_VALID}) AS v
+GROUP BY 1, 2
+"""

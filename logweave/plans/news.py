@@ -77,6 +77,20 @@ def daily_page_uv(access: DataFrame, day: str | None = None) -> DataFrame:
     )
 
 
+def section_daily_uv(access: DataFrame, day: str | None = None) -> DataFrame:
+    """Distinct visitors per (a_date, section) over views; anonymous counts as one.
+
+    The visitor view of :func:`daily_section_ranking`: how many people,
+    rather than how many views, each section drew that day.
+    """
+    return (
+        _on_day(access, day)
+        .where(_is_view())
+        .groupBy("a_date", "section")
+        .agg(distinct_count_null_as_one("userid").alias("uv"))
+    )
+
+
 def approx_daily_page_uv(access: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of :func:`daily_page_uv` for very large logs."""
     return (
@@ -285,6 +299,10 @@ def daily_page_uv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_page_uv(_access(spark, tables_dir))
 
 
+def section_daily_uv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return section_daily_uv(_access(spark, tables_dir))
+
+
 def approx_daily_page_uv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_page_uv(_access(spark, tables_dir))
 
@@ -370,6 +388,14 @@ WHERE action = 'view'
 GROUP BY a_date, pageid
 """
 
+SECTION_DAILY_UV_SQL = """
+SELECT a_date, section,
+       count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END) AS uv
+FROM news_access
+WHERE action = 'view'
+GROUP BY a_date, section
+"""
+
 DAILY_REGISTER_RATE_SQL = """
 SELECT a_date, registrations, anonymous_views,
        CASE WHEN anonymous_views = 0 THEN NULL

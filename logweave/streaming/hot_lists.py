@@ -60,9 +60,11 @@ def rank_keywords(counts: DataFrame, n: int | None = None) -> DataFrame:
     return top_n_per_group(counts, ["window_start"], order, limit, rank_col="rank")
 
 
-def rank_products(counts: DataFrame, n: int = 3) -> DataFrame:
+def rank_products(counts: DataFrame, n: int | None = 3) -> DataFrame:
+    """Rank products per (window, category) by count desc, product asc."""
     order = [F.col("count").desc(), F.col("product").asc()]
-    return top_n_per_group(counts, ["window_start", "category"], order, n, rank_col="rank")
+    limit = n if n is not None else 2**31 - 1
+    return top_n_per_group(counts, ["window_start", "category"], order, limit, rank_col="rank")
 
 
 def _keyword_counts(spark: SparkSession, tables_dir: str, trigger: str | None) -> DataFrame:
@@ -88,19 +90,31 @@ def hot_search_ranking_job(
     return ranked.select("window_start", "window_end", "keyword", "count", "rank")
 
 
+def _product_counts(spark: SparkSession, tables_dir: str, trigger: str | None) -> DataFrame:
+    run = scratch_path(spark, "hot-products")
+    counts = product_window_counts(stream_table(spark, tables_dir, "product_events"))
+    log: Changelog = run_changelog(counts, f"{run}/counts", f"{run}/checkpoint", trigger)
+    return log.latest(spark, ["window_start", "category", "product"])
+
+
 def hot_products_job(
     spark: SparkSession, tables_dir: str, trigger: str | None = None, n: int = 3
 ) -> DataFrame:
     """Top ``n`` products per category per 60 s window sliding by 10 s."""
-    run = scratch_path(spark, "hot-products")
-    counts = product_window_counts(stream_table(spark, tables_dir, "product_events"))
-    log: Changelog = run_changelog(counts, f"{run}/counts", f"{run}/checkpoint", trigger)
-    latest = log.latest(spark, ["window_start", "category", "product"])
-    return rank_products(latest, n).select(
+    return rank_products(_product_counts(spark, tables_dir, trigger), n).select(
         "window_start", "window_end", "category", "rank", "product", "count"
     )
 
 
+def hot_products_ranking_job(
+    spark: SparkSession, tables_dir: str, trigger: str | None = None
+) -> DataFrame:
+    """Every product of each category and sliding window, with its rank."""
+    return rank_products(_product_counts(spark, tables_dir, trigger), None).select(
+        "window_start", "window_end", "category", "product", "count", "rank"
+    )
+
+
 # ---------------------------------------------------------------- SQL statements
 # Final per-window results stated in plain SQL (DuckDB) over the whole tables.
 # A row falls in the six 60 s windows starting every 10 s (epoch-aligned)
@@ -131,7 +145,7 @@ FROM ({_KEYWORD_RANKING}) AS r
 WHERE rank <= 3
 """
 
-HOT_PRODUCTS_SQL = f"""
+_PRODUCT_RANKING = f"""
 WITH clicks AS (
   SELECT arrived, parts[2] AS product, parts[3] AS category
   FROM (SELECT arrived, {space_fields('line')} AS parts FROM product_events) AS s
@@ -149,5 +163,13 @@ WITH clicks AS (
            PARTITION BY window_start, category ORDER BY "count" DESC, product ASC) AS rank
   FROM c
 )
-SELECT window_start, window_end, category, rank, product, "count" FROM r WHERE rank <= 3
+SELECT window_start, window_end, category, product, "count", rank FROM r
+"""
+
+HOT_PRODUCTS_RANKING_SQL = _PRODUCT_RANKING
+
+HOT_PRODUCTS_SQL = f"""
+SELECT window_start, window_end, category, rank, product, "count"
+FROM ({_PRODUCT_RANKING}) AS ranked
+WHERE rank <= 3
 """

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duckdb_rows
 ORACLE_CASES = [
     (news.daily_page_pv_job, news.DAILY_PAGE_PV_SQL),
     (news.daily_page_uv_job, news.DAILY_PAGE_UV_SQL),
+    (news.section_daily_uv_job, news.SECTION_DAILY_UV_SQL),
     (news.daily_register_rate_job, news.DAILY_REGISTER_RATE_SQL),
     (news.daily_bounce_rate_job, news.DAILY_BOUNCE_RATE_SQL),
     (news.daily_section_ranking_job, news.DAILY_SECTION_RANKING_SQL),
