@@ -36,9 +36,13 @@ def java_split(text: Column | str, delimiter: str) -> Column:
         raise ValueError("delimiter must be non-empty")
     s = _col(text)
     quoted = re.escape(delimiter)
-    # \z is the absolute end of the text; "$" would also match before a
-    # final line break and strip delimiters that are not trailing.
-    stripped = F.regexp_replace(s, f"(?:{quoted})+\\z", "")
+    if len(delimiter) == 1:
+        # Dropping trailing delimiters is a plain right-trim of that character.
+        stripped = F.rtrim(s, F.lit(delimiter))
+    else:
+        # \z is the absolute end of the text; "$" would also match before a
+        # final line break and strip delimiters that are not trailing.
+        stripped = F.regexp_replace(s, f"(?:{quoted})+\\z", "")
     return (
         F.when(s.isNull(), F.lit(None).cast("array<string>"))
         .when(s == "", F.array(F.lit("")))

@@ -23,7 +23,15 @@ DEVICE_FIELDS = ["ts_ms", "device_id", "up_flow", "down_flow"]
 
 
 def _fields(df: DataFrame, line_col: str, delimiter: str, name: str = "_parts") -> DataFrame:
-    return df.withColumn(name, java_split(F.col(line_col), delimiter))
+    """``df`` plus the split fields of ``line_col`` as array column ``name``.
+
+    The split is produced by a one-element ``explode`` so it is evaluated
+    exactly once per line: a filter on a parsed field (``valid``,
+    ``complete``) cannot be pushed below a generator's output, whereas it
+    would be pushed below a projection with the split inlined into every
+    field reference.  A NULL line keeps its row, with NULL fields.
+    """
+    return df.select("*", F.explode(F.array(java_split(F.col(line_col), delimiter))).alias(name))
 
 
 def parse_device_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -32,8 +40,7 @@ def parse_device_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``ts_ms``, ``device_id``, ``up_flow``, ``down_flow`` and ``valid``
     (all four present and well formed; extra fields are ignored).
     """
-    parts = java_split(F.col(line_col), TAB)
-    parsed = df.withColumn("_parts", parts)
+    parsed = _fields(df, line_col, TAB)
     parsed = parsed.select(
         *df.columns,
         whole_number(field("_parts", 0)).alias("ts_ms"),
@@ -131,8 +138,7 @@ def parse_feed_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     aside).  ``userid`` and ``pageid`` accept the text ``null`` as NULL;
     ``section`` maps ``null`` to NULL too.
     """
-    line = utf8_text(F.col(value_col))
-    with_line = df.withColumn("line", line).withColumn("_parts", java_split("line", SPACE))
+    with_line = _fields(df.withColumn("line", utf8_text(F.col(value_col))), "line", SPACE)
     user_text, page_text = field("_parts", 2), field("_parts", 3)
     userid, user_ok = _nullable_id(user_text)
     pageid, page_ok = _nullable_id(page_text)
