@@ -57,9 +57,10 @@ class Changelog:
 
     def initialize(self, spark: SparkSession) -> None:
         """Write an empty batch ``-1`` so the folder is readable before any batch."""
-        spark.createDataFrame([], self.schema).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/batch_id=-1"
+        empty = spark.range(0, numPartitions=1).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         )
+        empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
 
     def read(self, spark: SparkSession) -> DataFrame:
         with_batch = StructType(self.schema.fields + [StructField("batch_id", LongType())])
