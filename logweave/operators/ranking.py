@@ -78,6 +78,7 @@ def with_position(
     df: DataFrame,
     order: Sequence[Column],
     position_col: str = "position",
+    seed: int = 17,
 ) -> DataFrame:
     """Sort the whole table and number the rows 1..N in that order.
 
@@ -93,7 +94,10 @@ def with_position(
     if not order:
         raise ValueError("with_position needs at least one sort column")
     checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).select(
+    # Rows equal on every sort key are interchangeable; a random last key
+    # spreads a heavily repeated row over many range partitions instead of
+    # one.  The checkpoint below fixes the drawn order.
+    tagged = df.orderBy(*order, F.rand(seed)).select(
         "*",
         F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_INDEX_BITS))).alias("_idx"),

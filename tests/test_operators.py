@@ -189,3 +189,12 @@ def test_sample_with_replacement_is_subset(spark):
     s = sample_rows(df, 0.1, seed=5)
     assert s.join(df, "id", "left_anti").count() == 0
     assert abs(s.count() - 1000) <= 5 * 1000**0.5
+
+
+def test_with_position_spreads_a_repeated_row(spark):
+    rows = [("hot", 80)] * 3000 + [("a", 1), ("b", 2)]
+    df = spark.createDataFrame(rows, "name string, score int").repartition(8)
+    numbered = with_position(df, [F.col("score").desc(), F.col("name").asc()])
+    got = sorted(tuple(r) for r in numbered.collect())
+    assert [g[0] for g in got] == list(range(1, 3003))
+    assert got[0][1:] == ("hot", 80) and got[-1][1:] == ("a", 1)
