@@ -51,6 +51,7 @@ class Changelog:
     def __init__(self, path: str, schema: StructType):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.query: StreamingQuery | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
@@ -85,11 +86,16 @@ def run_changelog(
     trigger: str | None = None,
     wait: bool = True,
 ) -> Changelog:
-    """Stream the update-mode rows of ``updates`` into a :class:`Changelog`."""
+    """Stream the update-mode rows of ``updates`` into a :class:`Changelog`.
+
+    With ``wait`` the call returns once an available-now run has caught up
+    (or, with a processing-time ``trigger``, when the query stops); without
+    it the running query is ``changelog.query``.
+    """
     log = Changelog(path, updates.schema)
     log.initialize(updates.sparkSession)
     writer = updates.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    query = start(writer, checkpoint, trigger)
+    log.query = start(writer, checkpoint, trigger)
     if wait:
-        query.awaitTermination()
+        log.query.awaitTermination()
     return log
