@@ -24,13 +24,13 @@ def test_revenue_load_sets_bad_lines_aside(spark, sf001):
 def test_catalog_jobs_leave_their_tables(spark, sf0001):
     students.good_students_catalog_job(spark, sf0001)
     for table in ("student_infos", "student_scores", "good_student_infos"):
-        assert spark.catalog.tableExists(table, "logweave")
+        assert spark.catalog.tableExists(f"logweave.{table}")
     assert spark.table("logweave.good_student_infos").where("score < 80").count() == 0
     sales.top_sales_per_category_job(spark, sf0001)
     per_category = spark.table("logweave.top3_sales").groupBy("category").count()
     assert per_category.where("count > 3").count() == 0
     search.daily_top_keywords_job(spark, sf0001)
-    assert spark.catalog.tableExists("daily_top3_keywords", "logweave")
+    assert spark.catalog.tableExists("logweave.daily_top3_keywords")
 
 
 def test_revenue_lookup_binds_the_value(spark, sf0001):
