@@ -15,12 +15,17 @@ from pyspark.sql import SparkSession
 
 # Settings recommended for every job: adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions;
-# UTC keeps day boundaries and window alignment independent of the host.
+# UTC keeps day boundaries and window alignment independent of the host;
+# stream state (de-duplication keys, open windows, running counts) lives in
+# RocksDB off the JVM heap, and only changed keys are checkpointed per batch.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,9 +1,11 @@
 """Sliding-window hot lists: top search keywords and top products.
 
-Lines arrive as a stream; counts per (window, key) are kept in state with
-a watermark on the arrival time and written to a changelog each batch.  The
-ranking is computed over the latest counts of each window, ties broken by
-the key, so the first ``n`` rows of a window are always the same rows.
+Lines arrive as a stream.  Counts are kept per 10-second pane and key (a
+pane is one slide long), with a watermark on the arrival time, and written
+to a changelog each batch; every line updates one pane rather than the six
+60-second windows that contain it.  Window counts are the sums of their six
+panes, and the ranking is computed over them, ties broken by the key, so
+the first ``n`` rows of a window are always the same rows.
 """
 
 from __future__ import annotations
@@ -17,7 +19,12 @@ from logweave.plans.sql_text import space_fields
 from logweave.session import scratch_path
 from logweave.sources.logs import complete_search_lines, parse_product_clicks
 from logweave.sources.tables import stream_table
-from logweave.streaming.runner import Changelog, run_changelog, window_columns
+from logweave.streaming.runner import (
+    Changelog,
+    run_changelog,
+    window_columns,
+    windows_from_panes,
+)
 
 FILTERLESS_SEARCH_SQL = f"SELECT * FROM ({SEARCH_LOG_PARSE_SQL}) AS p WHERE complete"
 
@@ -25,29 +32,27 @@ WINDOW = "60 seconds"
 SLIDE = "10 seconds"
 
 
-def keyword_window_counts(
+def keyword_pane_counts(
     search_stream: DataFrame,
-    window: str = WINDOW,
     slide: str = SLIDE,
     watermark: str = "1 minute",
 ) -> DataFrame:
-    """Searches per (sliding window of ``arrived``, keyword), as a streaming aggregate."""
+    """Searches per (tumbling ``slide``-long pane of ``arrived``, keyword), streaming."""
     lines = complete_search_lines(search_stream).withWatermark("arrived", watermark)
-    counts = lines.groupBy(F.window("arrived", window, slide), "keyword").agg(
+    counts = lines.groupBy(F.window("arrived", slide), "keyword").agg(
         F.count(F.lit(1)).alias("count")
     )
     return counts.select(*window_columns(), "keyword", "count")
 
 
-def product_window_counts(
+def product_pane_counts(
     product_stream: DataFrame,
-    window: str = WINDOW,
     slide: str = SLIDE,
     watermark: str = "1 minute",
 ) -> DataFrame:
-    """Clicks per (sliding window of ``arrived``, category, product)."""
+    """Clicks per (tumbling ``slide``-long pane of ``arrived``, category, product)."""
     clicks = parse_product_clicks(product_stream).withWatermark("arrived", watermark)
-    counts = clicks.groupBy(F.window("arrived", window, slide), "category", "product").agg(
+    counts = clicks.groupBy(F.window("arrived", slide), "category", "product").agg(
         F.count(F.lit(1)).alias("count")
     )
     return counts.select(*window_columns(), "category", "product", "count")
@@ -69,9 +74,10 @@ def rank_products(counts: DataFrame, n: int | None = 3) -> DataFrame:
 
 def _keyword_counts(spark: SparkSession, tables_dir: str, trigger: str | None) -> DataFrame:
     run = scratch_path(spark, "hot-search-words")
-    counts = keyword_window_counts(stream_table(spark, tables_dir, "search_log"))
-    log = run_changelog(counts, f"{run}/counts", f"{run}/checkpoint", trigger)
-    return log.latest(spark, ["window_start", "keyword"])
+    panes = keyword_pane_counts(stream_table(spark, tables_dir, "search_log"))
+    log = run_changelog(panes, f"{run}/panes", f"{run}/checkpoint", trigger)
+    latest = log.latest(spark, ["window_start", "keyword"])
+    return windows_from_panes(latest, ["keyword"], ["count"], WINDOW, SLIDE)
 
 
 def hot_search_words_job(
@@ -92,9 +98,10 @@ def hot_search_ranking_job(
 
 def _product_counts(spark: SparkSession, tables_dir: str, trigger: str | None) -> DataFrame:
     run = scratch_path(spark, "hot-products")
-    counts = product_window_counts(stream_table(spark, tables_dir, "product_events"))
-    log: Changelog = run_changelog(counts, f"{run}/counts", f"{run}/checkpoint", trigger)
-    return log.latest(spark, ["window_start", "category", "product"])
+    panes = product_pane_counts(stream_table(spark, tables_dir, "product_events"))
+    log: Changelog = run_changelog(panes, f"{run}/panes", f"{run}/checkpoint", trigger)
+    latest = log.latest(spark, ["window_start", "category", "product"])
+    return windows_from_panes(latest, ["category", "product"], ["count"], WINDOW, SLIDE)
 
 
 def hot_products_job(

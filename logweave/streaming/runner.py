@@ -99,3 +99,45 @@ def run_changelog(
     if wait:
         log.query.awaitTermination()
     return log
+
+
+def _seconds(interval: str) -> int:
+    number, unit = interval.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
+    return int(number) * scale[unit]
+
+
+def windows_from_panes(
+    panes: DataFrame,
+    keys: Sequence[str],
+    counts: Sequence[str],
+    window: str,
+    slide: str,
+) -> DataFrame:
+    """Sliding-window sums from per-pane sums.
+
+    ``panes`` holds tumbling panes (``window_start``, ``window_end``) one
+    ``slide`` long.  A window of length ``window`` starting every ``slide``
+    (epoch-aligned) is the union of ``window / slide`` consecutive panes, so
+    each pane is added to the windows that contain it and summed per
+    (window, keys).  Streaming state then holds one row per pane and key
+    instead of one per window and key.
+    """
+    size_s, slide_s = _seconds(window), _seconds(slide)
+    if size_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    steps = size_s // slide_s
+    spread = panes.select(
+        *keys, *counts,
+        F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_k"),
+        F.col("window_start").alias("_pane"),
+    )
+    start = F.timestamp_seconds(F.unix_seconds("_pane") - F.col("_k") * slide_s)
+    placed = spread.select(
+        start.alias("window_start"),
+        (start + F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_end"),
+        *keys, *counts,
+    )
+    return placed.groupBy("window_start", "window_end", *keys).agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts]
+    )

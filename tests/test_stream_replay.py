@@ -20,7 +20,7 @@ from logweave.sources.sharded_lines import stream_lines
 from logweave.sources.tables import stream_table
 from logweave.streaming import feed, hot_lists, word_counts
 from logweave.streaming.custom_lines import land_lines
-from logweave.streaming.runner import Changelog, run_changelog
+from logweave.streaming.runner import Changelog, run_changelog, windows_from_panes
 from tests.conftest import assert_same_rows, duckdb_rows
 
 
@@ -74,10 +74,12 @@ def test_hot_search_words_over_many_batches(spark, sf0001):
     incoming = tempfile.mkdtemp(prefix="search-")
     split_table(sf0001, "search_log", 4, "arrived", incoming)
     run = scratch_path(spark, "replay-hot")
-    counts = hot_lists.keyword_window_counts(
+    panes = hot_lists.keyword_pane_counts(
         stream_table(spark, incoming, "search_log", max_files_per_trigger=1))
-    log = run_changelog(counts, f"{run}/counts", f"{run}/cp")
-    ranked = hot_lists.rank_keywords(log.latest(spark, ["window_start", "keyword"]), 3)
+    log = run_changelog(panes, f"{run}/panes", f"{run}/cp")
+    windows = windows_from_panes(log.latest(spark, ["window_start", "keyword"]), ["keyword"],
+                                 ["count"], hot_lists.WINDOW, hot_lists.SLIDE)
+    ranked = hot_lists.rank_keywords(windows, 3)
     got = ranked.select("window_start", "window_end", "rank", "keyword", "count")
     assert_same_rows(got, duckdb_rows(sf0001, hot_lists.HOT_SEARCH_WORDS_SQL))
 
