@@ -67,8 +67,19 @@ class Changelog:
         with_batch = StructType(self.schema.fields + [StructField("batch_id", LongType())])
         return spark.read.schema(with_batch).parquet(self.path)
 
-    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        rows = self.read(spark)
+    def _snapshot_root(self) -> str:
+        # A leading underscore keeps snapshots out of the batch folder listing.
+        return f"{self.path}/_snapshots"
+
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        with_upto = StructType(self.schema.fields + [StructField("upto", LongType())])
+        try:
+            snaps = spark.read.schema(with_upto).parquet(self._snapshot_root())
+        except Exception:
+            return None
+        return snaps.select(F.max("upto")).first()[0]
+
+    def _newest_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in keys]
         # A key occurs at most once per batch, so one max_by per column picks
         # the same (newest) row for every column, and each stays a primitive
@@ -78,6 +89,44 @@ class Changelog:
         )
         return newest.select(*self.schema.fieldNames())
 
+    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """The newest row per key: the newest snapshot plus the batches after it.
+
+        Batch folders up to the snapshot are pruned by their ``batch_id``
+        and never read.
+        """
+        upto = self._newest_snapshot(spark)
+        rows = self.read(spark)
+        if upto is None:
+            return self._newest_of(rows, keys)
+        snapshot = spark.read.schema(self.schema).parquet(f"{self._snapshot_root()}/upto={upto}")
+        later = rows.where(F.col("batch_id") > F.lit(upto))
+        combined = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(later)
+        return self._newest_of(combined, keys)
+
+    def compact(self, spark: SparkSession, keys: Sequence[str]) -> int | None:
+        """Fold every batch written so far into a new snapshot; returns its batch id.
+
+        Later reads start from the snapshot, so the work of :meth:`latest`
+        stays proportional to the live keys plus the batches since the last
+        compaction, however long the stream has run.  Batch folders are left
+        in place; they can be removed once a snapshot covers them.
+        """
+        previous = self._newest_snapshot(spark)
+        upto = self.read(spark).select(F.max("batch_id")).first()[0]
+        if upto is None or upto < 0 or upto == previous:
+            return previous
+        rows = self.read(spark).where(F.col("batch_id") <= F.lit(upto))
+        if previous is not None:
+            snapshot = spark.read.schema(self.schema).parquet(
+                f"{self._snapshot_root()}/upto={previous}"
+            ).withColumn("batch_id", F.lit(previous).cast("long"))
+            rows = snapshot.unionByName(rows.where(F.col("batch_id") > F.lit(previous)))
+        self._newest_of(rows, keys).write.mode("overwrite").parquet(
+            f"{self._snapshot_root()}/upto={upto}"
+        )
+        return upto
+
 
 def run_changelog(
     updates: DataFrame,

@@ -116,3 +116,21 @@ def test_sharded_source_reads_each_line_once_across_restarts(spark, sf0001):
     land_lines(stream_lines(spark, shards), f"{run}/lines", f"{run}/cp").awaitTermination()
     landed = spark.read.parquet(f"{run}/lines").select("line_id", "arrived", "line")
     assert_same_rows(landed, duckdb_rows(sf0001, "SELECT line_id, arrived, line FROM text_lines"))
+
+
+def test_compacted_changelog_reads_the_same(spark, sf0001):
+    staging = tempfile.mkdtemp(prefix="compact-")
+    incoming = tempfile.mkdtemp(prefix="compact-in-")
+    paths = split_table(sf0001, "text_lines", 3, "line_id", staging)
+    run = scratch_path(spark, "replay-compact")
+    log = None
+    for i, p in enumerate(paths):
+        os.link(p, os.path.join(incoming, os.path.basename(p)))
+        lines = stream_table(spark, incoming, "text_lines", max_files_per_trigger=1)
+        log = word_counts.running_word_count(lines, f"{run}/counts", f"{run}/cp")
+        if i < 2:
+            assert log.compact(spark, ["word"]) is not None
+    want = duckdb_rows(sf0001, word_counts.RUNNING_WORD_COUNT_SQL)
+    assert_same_rows(log.latest(spark, ["word"]), want)
+    log.compact(spark, ["word"])
+    assert_same_rows(log.latest(spark, ["word"]), want)
