@@ -91,12 +91,12 @@ def section_daily_uv(access: DataFrame, day: str | None = None) -> DataFrame:
     )
 
 
-def approx_daily_page_uv(access: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_page_uv(access: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """HyperLogLog estimate of :func:`daily_page_uv` for very large logs."""
     return (
         access.where(_is_view())
         .groupBy("a_date", "pageid")
-        .agg(approx_distinct_null_as_one("userid", rsd).alias("uv_estimate"))
+        .agg(approx_distinct_null_as_one("userid", lg_config_k).alias("uv_estimate"))
     )
 
 
