@@ -101,3 +101,37 @@ def test_offline_report_for_a_given_day(spark, sf0001):
     report = news.news_offline_report_job(spark, sf0001, day="2026-06-10")
     assert report.where(F.col("a_date") != "2026-06-10").count() == 0
     assert report.where("metric = 'page_pv'").count() > 0
+
+
+def test_offline_report_equals_single_metrics(spark, sf0001):
+    day = "2026-06-12"
+    report = news.news_offline_report_job(spark, sf0001, day=day)
+    access = read_table(spark, sf0001, "news_access").where(F.col("a_date") == day)
+    singles = {
+        "page_pv": news.daily_page_pv(access).select(
+            F.col("pageid").cast("string"), F.col("pv").cast("double")),
+        "page_uv": news.daily_page_uv(access).select(
+            F.col("pageid").cast("string"), F.col("uv").cast("double")),
+        "section_pv": news.daily_section_ranking(access).select("section", F.col("pv").cast("double")),
+        "register_rate": news.daily_register_rate(access).select(
+            F.lit(None).cast("string"), "register_rate"),
+        "bounce_rate": news.daily_bounce_rate(access).select(
+            F.lit(None).cast("string"), "bounce_rate"),
+    }
+    def ordered(rows):
+        return sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or 0))
+
+    for metric, expected in singles.items():
+        got = ordered([tuple(r) for r in report.where(F.col("metric") == metric)
+                       .select("key", "value").collect()])
+        want = ordered([tuple(r) for r in expected.collect()])
+        assert got == want, metric
+
+
+def test_custom_source_job_round_trips_the_table(spark, sf0001):
+    from logweave.streaming.custom_lines import custom_source_lines_job
+
+    lines = custom_source_lines_job(spark, sf0001).select("line_id", "arrived", "line")
+    table = read_table(spark, sf0001, "text_lines").select("line_id", "arrived", "line")
+    assert lines.count() == table.count()
+    assert lines.exceptAll(table).count() == 0 and table.exceptAll(lines).count() == 0
