@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from logweave.functions import java_split, null_token, previous_day, utf8_text, whole_number
 from logweave.sources.logs import (

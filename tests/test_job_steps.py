@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logweave.plans import news, sales, search, students, words
 from logweave.session import scratch_path
-from logweave.sources import catalog
 from logweave.sources.tables import read_table
 from logweave.streaming import blacklist, news_live
 
