@@ -67,14 +67,17 @@ def student_cogroup(infos: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def students_per_age(infos: DataFrame) -> DataFrame:
+    """Student rows per age, NULL age its own group."""
     return infos.groupBy("age").agg(F.count(F.lit(1)).alias("students"))
 
 
 def score_total_per_student(scores: DataFrame) -> DataFrame:
+    """64-bit total of the non-NULL scores of each name."""
     return scores.groupBy("name").agg(F.sum(F.col("score").cast("long")).alias("total_score"))
 
 
 def scores_by_student(scores: DataFrame) -> DataFrame:
+    """Every score of each name as an ascending list, NULLs last."""
     return sorted_value_lists(scores, ["name"], "score", "scores")
 
 
