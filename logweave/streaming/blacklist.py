@@ -9,6 +9,8 @@ a user listed several times never multiplies a click.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators.relational import join_anti_flagged
@@ -16,7 +18,7 @@ from logweave.plans.sql_text import space_fields
 from logweave.session import scratch_path
 from logweave.sources.logs import ad_click_user
 from logweave.sources.tables import read_table, stream_table
-from logweave.streaming.runner import start
+from logweave.streaming.runner import Changelog, start
 
 
 def unblocked_clicks(clicks: DataFrame, block_list: DataFrame) -> DataFrame:
@@ -26,28 +28,36 @@ def unblocked_clicks(clicks: DataFrame, block_list: DataFrame) -> DataFrame:
     return passed.select(*clicks.columns)
 
 
+class BlockedClickFilter:
+    """``foreachBatch`` sink: filter each batch against the block list as it is now.
+
+    ``block_list`` is called for every micro-batch, so entries added or
+    changed between batches take effect from the next batch.  Passed lines
+    go to the changelog folder of their batch id (replaced on retry).
+    """
+
+    def __init__(self, block_list: Callable[[], DataFrame], out: Changelog):
+        self.block_list = block_list
+        self.out = out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.out.write_batch(unblocked_clicks(batch, self.block_list()), batch_id)
+
+
 def blacklist_filter_job(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
     trigger: str | None = None,
 ) -> DataFrame:
-    """Filter the ad click stream into a Parquet folder and return the passed lines.
-
-    The file sink records each batch in its own commit log, so a retried
-    batch never writes its lines twice.
-    """
+    """Filter the ad click stream batch by batch and return the passed lines."""
     run = scratch_path(spark, "blacklist-filter")
-    out = out_dir or f"{run}/passed"
     clicks = stream_table(spark, tables_dir, "ad_events")
-    passed = unblocked_clicks(clicks, read_table(spark, tables_dir, "block_list"))
-    query = start(
-        passed.writeStream.format("parquet").outputMode("append").option("path", out),
-        f"{run}/checkpoint",
-        trigger,
-    )
-    query.awaitTermination()
-    return spark.read.schema(clicks.schema).parquet(out)
+    passed = Changelog(out_dir or f"{run}/passed", clicks.schema)
+    passed.initialize(spark)
+    sink = BlockedClickFilter(lambda: read_table(spark, tables_dir, "block_list"), passed)
+    start(clicks.writeStream.foreachBatch(sink), f"{run}/checkpoint", trigger).awaitTermination()
+    return passed.read(spark).drop("batch_id")
 
 
 BLACKLIST_FILTER_SQL = f"""

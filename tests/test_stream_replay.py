@@ -134,3 +134,32 @@ def test_compacted_changelog_reads_the_same(spark, sf0001):
     assert_same_rows(log.latest(spark, ["word"]), want)
     log.compact(spark, ["word"])
     assert_same_rows(log.latest(spark, ["word"]), want)
+
+
+def test_block_list_changes_apply_to_later_batches(spark):
+    from logweave.streaming.blacklist import BlockedClickFilter
+
+    clicks_dir = tempfile.mkdtemp(prefix="clicks-")
+    blocks_dir = tempfile.mkdtemp(prefix="blocks-")
+    # Click lines and block entries made up for the test.
+    first = spark.createDataFrame([("2026-06-01 u1",), ("2026-06-01 u2",)], "line string")
+    second = spark.createDataFrame([("2026-06-02 u1",), ("2026-06-02 u2",)], "line string")
+    first.write.parquet(f"{clicks_dir}/ad_events-0.parquet")
+    spark.createDataFrame([("u1", True)], "user_name string, blocked boolean") \
+        .write.mode("overwrite").parquet(blocks_dir)
+    run = scratch_path(spark, "replay-blocks")
+    out = Changelog(f"{run}/passed", first.schema)
+    out.initialize(spark)
+    sink = BlockedClickFilter(lambda: spark.read.parquet(blocks_dir), out)
+
+    def run_once():
+        stream = spark.readStream.schema("line string").parquet(clicks_dir)
+        stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{run}/cp") \
+            .trigger(availableNow=True).start().awaitTermination()
+
+    run_once()
+    spark.createDataFrame([("u2", True)], "user_name string, blocked boolean") \
+        .write.mode("overwrite").parquet(blocks_dir)
+    second.write.parquet(f"{clicks_dir}/ad_events-1.parquet")
+    run_once()
+    assert sorted(r.line for r in out.read(spark).collect()) == ["2026-06-01 u2", "2026-06-02 u1"]
