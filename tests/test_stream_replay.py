@@ -142,13 +142,15 @@ def test_block_list_changes_apply_to_later_batches(spark):
     clicks_dir = tempfile.mkdtemp(prefix="clicks-")
     blocks_dir = tempfile.mkdtemp(prefix="blocks-")
     # Click lines and block entries made up for the test.
-    first = spark.createDataFrame([("2026-06-01 u1",), ("2026-06-01 u2",)], "line string")
-    second = spark.createDataFrame([("2026-06-02 u1",), ("2026-06-02 u2",)], "line string")
-    first.write.parquet(f"{clicks_dir}/ad_events-0.parquet")
+    import pyarrow as pa
+
+    first = pa.table({"line": ["2026-06-01 u1", "2026-06-01 u2"]})
+    second = pa.table({"line": ["2026-06-02 u1", "2026-06-02 u2"]})
+    pq.write_table(first, f"{clicks_dir}/ad_events-0.parquet")
     spark.createDataFrame([("u1", True)], "user_name string, blocked boolean") \
         .write.mode("overwrite").parquet(blocks_dir)
     run = scratch_path(spark, "replay-blocks")
-    out = Changelog(f"{run}/passed", first.schema)
+    out = Changelog(f"{run}/passed", spark.createDataFrame([], "line string").schema)
     out.initialize(spark)
     sink = BlockedClickFilter(lambda: spark.read.parquet(blocks_dir), out)
 
@@ -160,6 +162,6 @@ def test_block_list_changes_apply_to_later_batches(spark):
     run_once()
     spark.createDataFrame([("u2", True)], "user_name string, blocked boolean") \
         .write.mode("overwrite").parquet(blocks_dir)
-    second.write.parquet(f"{clicks_dir}/ad_events-1.parquet")
+    pq.write_table(second, f"{clicks_dir}/ad_events-1.parquet")
     run_once()
     assert sorted(r.line for r in out.read(spark).collect()) == ["2026-06-01 u2", "2026-06-02 u1"]
