@@ -59,9 +59,10 @@ def device_daily_traffic(device_log: DataFrame) -> DataFrame:
     """
     valid = valid_device_traffic(device_log)
     ts = F.col("ts_ms")
+    # Whole days since the epoch give the UTC day whatever the session time zone.
     day = F.when(
         (ts >= _MIN_MS) & (ts < _MAX_MS),
-        F.date_format(F.timestamp_millis(ts), "yyyy-MM-dd"),
+        F.date_from_unix_date(F.floor(ts / 86_400_000).cast("int")).cast("string"),
     )
     return valid.groupBy("device_id", day.alias("day")).agg(
         F.sum("up_flow").cast("long").alias("up_flow"),
