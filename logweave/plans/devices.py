@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.grouping import aggregate_measures
-from logweave.operators.ranking import top_k
+from logweave.operators.ranking import top_k, top_n_per_group
 from logweave.plans.sql_text import tab_fields, whole_number
 from logweave.sources.logs import parse_device_lines, valid_device_traffic
 from logweave.sources.tables import read_table
@@ -71,6 +71,24 @@ def device_daily_traffic(device_log: DataFrame) -> DataFrame:
     )
 
 
+def device_hourly_peaks(device_log: DataFrame) -> DataFrame:
+    """Per device, the UTC hour of day with the most upload bytes over all days.
+
+    Uploads are summed per (device, hour of day) -- combined map-side, so a
+    gateway sending a large share of lines never arrives whole in one task
+    -- and the busiest hour kept per device, the earliest hour on a tie.
+    For capacity planning: when each device needs its uplink most.
+    """
+    hour = F.pmod(F.floor(F.col("ts_ms") / 3_600_000), F.lit(24)).cast("int")
+    per_hour = valid_device_traffic(device_log).groupBy("device_id", hour.alias("peak_hour")).agg(
+        F.sum("up_flow").cast("long").alias("up_flow")
+    )
+    peaks = top_n_per_group(
+        per_hour, ["device_id"], [F.col("up_flow").desc(), F.col("peak_hour").asc()], 1
+    )
+    return peaks.select("device_id", "peak_hour", "up_flow")
+
+
 def total_device_traffic(device_log: DataFrame) -> DataFrame:
     """One row: total upload and download bytes over all valid lines."""
     return valid_device_traffic(device_log).agg(
@@ -95,6 +113,10 @@ def device_daily_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_daily_traffic(_log(spark, tables_dir))
 
 
+def device_hourly_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_hourly_peaks(_log(spark, tables_dir))
+
+
 def total_device_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_device_traffic(_log(spark, tables_dir))
 
@@ -144,3 +166,18 @@ SELECT device_id,
 FROM ({_VALID}) AS v
 GROUP BY 1, 2
 """
+
+DEVICE_HOURLY_PEAKS_SQL = f"""
+SELECT device_id, peak_hour, up_flow
+FROM (
+  SELECT device_id, peak_hour, up_flow,
+         row_number() OVER (PARTITION BY device_id ORDER BY up_flow DESC, peak_hour ASC) AS rn
+  FROM (
+    SELECT device_id, CAST(((ts_ms // 3600000) % 24 + 24) % 24 AS INTEGER) AS peak_hour,
+           CAST(sum(up_flow) AS BIGINT) AS up_flow
+    FROM ({_VALID}) AS v
+    GROUP BY 1, 2
+  ) AS per_hour
+) AS ranked
+WHERE rn = 1
+"""
