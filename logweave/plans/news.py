@@ -146,6 +146,21 @@ def daily_section_ranking(access: DataFrame, day: str | None = None) -> DataFram
     )
 
 
+def section_hourly_views(access: DataFrame) -> DataFrame:
+    """Views per (section, UTC hour of day of ``ts_ms``) over all days.
+
+    When readers come to each section, for scheduling editorial pushes.
+    The hour comes from the event time, which can lie up to a day and a
+    half after the log day; a NULL section is its own group.
+    """
+    hour = F.pmod(F.floor(F.col("ts_ms") / 3_600_000), F.lit(24)).cast("int")
+    return (
+        access.where(_is_view())
+        .groupBy("section", hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+
+
 def daily_site_metrics(access: DataFrame) -> DataFrame:
     """One dashboard row per day with every offline metric from a single scan.
 
@@ -307,6 +322,10 @@ def approx_daily_page_uv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_page_uv(_access(spark, tables_dir))
 
 
+def section_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return section_hourly_views(_access(spark, tables_dir))
+
+
 def daily_register_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_register_rate(_access(spark, tables_dir))
 
@@ -501,4 +520,11 @@ FROM news_access
 GROUP BY section
 """
 
+SECTION_HOURLY_VIEWS_SQL = """
+SELECT section, CAST(((ts_ms // 3600000) % 24 + 24) % 24 AS INTEGER) AS hour, count(*) AS views
+FROM news_access
+WHERE action = 'view'
+GROUP BY 1, 2
+"""
+
 NEWS_ACCESS_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM news_access"

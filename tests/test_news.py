@@ -15,6 +15,7 @@ ORACLE_CASES = [
     (news.daily_register_rate_job, news.DAILY_REGISTER_RATE_SQL),
     (news.daily_bounce_rate_job, news.DAILY_BOUNCE_RATE_SQL),
     (news.daily_section_ranking_job, news.DAILY_SECTION_RANKING_SQL),
+    (news.section_hourly_views_job, news.SECTION_HOURLY_VIEWS_SQL),
     (news.daily_site_metrics_job, news.DAILY_SITE_METRICS_SQL),
     (news.page_pv_week_trend_job, news.PAGE_PV_WEEK_TREND_SQL),
     (news.section_day_grid_job, news.SECTION_DAY_GRID_SQL),
