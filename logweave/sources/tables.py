@@ -18,18 +18,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# Files per micro-batch: a backlog (a backfill, a restart after an outage)
+# is worked off in bounded, checkpointed steps instead of one huge batch.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Read ``<base_dir>/<name>*.parquet`` files as a stream.
 
     File streams need a folder, so the folder is watched and the file name is
-    matched with ``pathGlobFilter``; files already present are read in the
-    first micro-batch, new ones as they land.  The schema comes from the
-    current table so the stream needs no inference.
+    matched with ``pathGlobFilter``; files already present are read first,
+    oldest first and at most ``max_files_per_trigger`` per micro-batch, new
+    ones as they land.  The schema comes from the current table so the
+    stream needs no inference.
     """
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir.rstrip("/")).schema
