@@ -127,18 +127,18 @@ def folder_word_count(
     checkpoint: str,
     window: str = "5 seconds",
     trigger: str | None = None,
-    max_bytes_per_trigger: str = "1g",
+    max_bytes_per_trigger: int = 1 << 30,
 ) -> DataFrame:
     """Words per window over the lines of text files landing in ``folder``.
 
     Files already in the folder are read first, then each new file once,
-    at most ``max_bytes_per_trigger`` of files per micro-batch -- a bound
+    at most ``max_bytes_per_trigger`` bytes of files per micro-batch -- a bound
     by volume, since such folders often hold many small files.  A line's
     time is its file's modification time, the moment the file landed.
     """
     lines = (
         spark.readStream.format("text")
-        .option("maxBytesPerTrigger", max_bytes_per_trigger)
+        .option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         .load(folder)
         .select("value", F.col("_metadata.file_modification_time").alias("landed"))
     )
