@@ -105,3 +105,11 @@ def test_socket_reader_is_built_without_connecting(spark):
 def test_event_bodies_decode(spark):
     df = spark.createDataFrame([(bytearray(b"a b"),), (bytearray(b"\xc3\x28"),)], "body binary")
     assert [r.line for r in event_bodies(df).collect()] == ["a b", None]
+
+
+def test_register_tables_for_sql(spark, sf0001):
+    names = catalog.register_tables(spark, sf0001, ["news_access", "search_log"], "logweave_sql")
+    assert names == ["`logweave_sql`.`news_access`", "`logweave_sql`.`search_log`"]
+    rows = spark.sql(
+        "SELECT count(*) AS n FROM logweave_sql.news_access WHERE action = 'view'").first().n
+    assert rows == spark.read.parquet(f"{sf0001}/news_access.parquet").where("action = 'view'").count()
