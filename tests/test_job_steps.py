@@ -134,3 +134,18 @@ def test_custom_source_job_round_trips_the_table(spark, sf0001):
     table = read_table(spark, sf0001, "text_lines").select("line_id", "arrived", "line")
     assert lines.count() == table.count()
     assert lines.exceptAll(table).count() == 0 and table.exceptAll(lines).count() == 0
+
+
+def test_ingested_table_is_partitioned_by_day(spark, sf0001):
+    import contextlib
+    import io
+
+    from logweave.streaming import feed
+
+    landed = feed.news_feed_ingest_job(spark, sf0001)
+    one_day = spark.table("logweave.news_access_landed").where(F.col("a_date") == "2026-06-03")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one_day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(a_date" in out.getvalue()
+    assert one_day.count() == landed.where(F.col("a_date") == "2026-06-03").count() > 0
