@@ -73,3 +73,19 @@ def test_line_split_is_evaluated_once(spark, sf0001):
     plan = plan_text(filtered, "extended")
     optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("split(") == 1
+
+
+def test_stream_aggregates_combine_before_the_state_store(spark, sf0001):
+    from logweave.sources.tables import stream_table
+    from logweave.streaming import hot_lists, news_live
+    from logweave.streaming.feed import valid_records
+
+    activity = news_live.activity_updates(
+        valid_records(stream_table(spark, sf0001, "news_feed")))
+    panes = hot_lists.keyword_pane_counts(stream_table(spark, sf0001, "search_log"))
+    for df in (activity, panes):
+        plan = plan_text(df, "simple")
+        assert "partial_count" in plan
+        assert "StateStoreRestore" in plan and "StateStoreSave" in plan
+        assert plan.index("StateStoreSave") < plan.index("partial_count")
+    assert "StreamingDeduplicate" in plan_text(activity, "simple")
