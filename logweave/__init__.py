@@ -12,6 +12,10 @@ The package is organised by role:
   traffic, sales, students and word counts.
 * ``streaming`` -- the Structured Streaming jobs: windowed counts, hot lists,
   live news metrics, topic ingestion and running word counts.
+
+Every job is a function ``<name>_job(spark, tables_dir)``; ``python -m
+logweave list`` shows them and ``python -m logweave run <name> <tables_dir>``
+runs one (see :mod:`logweave.cli`).
 """
 
 __version__ = "0.1.0"
