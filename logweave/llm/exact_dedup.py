@@ -60,8 +60,10 @@ class DigestIndex:
         if self.spark.catalog.tableExists(self.name):
             known = self.spark.table(self.name).select("digest").hint("merge")
             texts = texts.join(known, "digest", "left_anti")
+        # Dealt by bucket, each bucket gets one file, however many partitions there are.
         (
-            texts.withColumn("batch", F.lit(batch)).repartition(self.buckets, "digest")
+            texts.withColumn("batch", F.lit(batch))
+            .repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets)))
             .write.bucketBy(self.buckets, "digest").sortBy("digest").mode("append")
             .option("path", self.path).saveAsTable(self.name, format="parquet")
         )
