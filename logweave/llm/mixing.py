@@ -56,18 +56,21 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, share
     )
 
 
-def sample_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def sample_copies(docs: DataFrame, size: Column | None = None, id_col: str = "doc_id",
                   source_col: str = "source", weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                   most: float = MOST_COPIES, seed: int = 7) -> DataFrame:
     """``(row, size, source_size, target, copies)``: how often the mix takes each row of ``docs``.
 
-    ``row`` is the input row as a struct.  Sizes are in words; texts without
-    words have size 0.  Null is a source of its own.  The choice depends on
-    ids, sizes and ``seed`` only, so reruns agree.
+    ``row`` is the input row as a struct; all of it is sorted, so leave out
+    columns that the result doesn't need.  ``size`` is the words of column
+    ``text`` if not given; texts without words have size 0.  Null is a source
+    of its own.  The choice depends on ids, sizes and ``seed`` only, so reruns
+    agree.
     """
+    size = words(F.col("text")) if size is None else size
     sized = docs.select(
         F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"),
-        words(F.col(text_col)).alias("size"), F.xxhash64(F.col(id_col).cast("string"), F.lit(seed)).alias("mixed"))
+        size.alias("size"), F.xxhash64(F.col(id_col).cast("string"), F.lit(seed)).alias("mixed"))
     # Numbered across the whole table by one distributed sort: a source of any
     # size is spread over many tasks.
     laid = with_position(sized, [F.col("source").asc_nulls_last(), F.col("size"), F.col("mixed"),
@@ -90,6 +93,7 @@ def mix(docs: DataFrame, **how) -> DataFrame:
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
-    docs = read_table(spark, tables_dir, "documents")
-    return sample_copies(docs).select(
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", words(F.col("text")).alias("words"))
+    return sample_copies(docs, F.col("words")).select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
