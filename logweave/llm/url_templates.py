@@ -111,13 +111,12 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
         "merged", F.when(differs < SIGNIFICANT, F.col("above")).otherwise(F.col("template")))
     own = rows.groupBy("host", "merged").agg(F.sum("bad").alias("own_bad"), F.sum("labelled").alias("own_labelled"))
     anywhere = rows.groupBy("merged").agg(F.sum("bad").alias("any_bad"), F.sum("labelled").alias("any_labelled"))
-    overall = templates.agg(
-        (F.coalesce(F.sum("bad"), F.lit(0)) / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    prior = (F.col("any_bad") + SMOOTHING * F.col("overall")) / (F.col("any_labelled") + SMOOTHING)
+    bad, labelled = templates.agg(F.sum("bad"), F.sum("labelled")).first()
+    overall = (bad or 0) / max(1, labelled or 0)
+    prior = (F.col("any_bad") + SMOOTHING * overall) / (F.col("any_labelled") + SMOOTHING)
     rate = (F.col("own_bad") + SMOOTHING * prior) / (F.col("own_labelled") + SMOOTHING)
     return (
         rows.select("host", "template", "merged").join(own, ["host", "merged"]).join(anywhere, "merged")
-        .crossJoin(F.broadcast(overall))  # a single row
         .select("host", "template", "merged", rate.alias("rate"),
                 F.when(rate > REJECT_ABOVE, "block").otherwise("allow").alias("verdict"))
     )
@@ -140,7 +139,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     labelled = F.col("fitting").isNotNull()
     verdicts = template_verdicts(templates.groupBy("host", "template").agg(
         F.sum(F.when(labelled, F.col("pages")).otherwise(0)).alias("labelled"),
-        F.sum(F.when(F.col("fitting.verdict") == "block", F.col("pages")).otherwise(0)).alias("bad")))
+        F.sum(F.when(F.col("fitting.verdict") == "block", F.col("pages")).otherwise(0)).alias("bad")).checkpoint())
     judged = templates.join(verdicts, ["host", "template"]).select(
         "host", "path", "fitting.rule", F.coalesce("fitting.verdict", "verdict").alias("verdict"),
         F.col("merged").alias("template"), "rate").checkpoint()
