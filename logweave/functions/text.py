@@ -16,8 +16,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole number: an optional sign followed by ASCII decimal digits only.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# A whole number: an optional sign followed by ASCII decimal digits only, up to
+# the very end ("$" would also match before a final line break).
+WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -106,26 +106,13 @@ def lookup_map(
     return df.withColumn(out, F.try_element_at(literal, F.col(key)))
 
 
-def cross_with_bounded(
-    left: DataFrame,
-    values: DataFrame,
-    column: str,
-    limit: int = 100_000,
-) -> DataFrame:
+def cross_with_distinct(left: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Pair every row of ``left`` with every distinct value of ``values[column]``.
 
-    The distinct values are counted first and must not exceed ``limit``;
-    they are then gathered as one array by a scalar subquery and exploded on
-    each ``left`` row, so the pairing runs in the ``left`` tasks without a
-    nested-loop join.  Raises rather than truncating when the bound is
-    exceeded.
+    For results that are such a grid by definition: it has as many rows as the
+    two sides' counts multiplied, whatever the join.
     """
-    distinct = values.select(column).distinct()
-    n = distinct.count()
-    if n > limit:
-        raise ValueError(f"{n} distinct {column} values exceed the limit of {limit}")
-    array = distinct.select(F.array_sort(F.collect_list(column))).scalar()
-    return left.select("*", F.explode(array).alias(column))
+    return left.crossJoin(values.select(column).distinct())
 
 
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:

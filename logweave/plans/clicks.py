@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import field, java_split
-from logweave.plans.sql_text import space_fields
 from logweave.sources.logs import SPACE, ad_click_user
 from logweave.sources.tables import read_table
 
@@ -47,16 +46,16 @@ def all_click_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DISTINCT_AD_USERS_SQL = f"""
 SELECT DISTINCT parts[2] AS user_name
-FROM (SELECT {space_fields('line')} AS parts FROM ad_events) AS s
+FROM (SELECT string_split(line, ' ') AS parts FROM ad_events) AS s
 WHERE parts[2] IS NOT NULL
 """
 
 ALL_CLICK_USERS_SQL = f"""
 SELECT 'ad' AS source, parts[2] AS user_name
-FROM (SELECT {space_fields('line')} AS parts FROM ad_events) AS a
+FROM (SELECT string_split(line, ' ') AS parts FROM ad_events) AS a
 WHERE parts[2] IS NOT NULL
 UNION ALL
 SELECT 'product' AS source, parts[1] AS user_name
-FROM (SELECT {space_fields('line')} AS parts FROM product_events) AS p
+FROM (SELECT string_split(line, ' ') AS parts FROM product_events) AS p
 WHERE parts[1] IS NOT NULL
 """

@@ -46,8 +46,8 @@ def device_traffic_top(device_log: DataFrame, n: int = 10) -> DataFrame:
     return top.select("rank", "device_id", "first_ts_ms", "up_flow", "down_flow")
 
 
-# Times outside years 1900..2200 get no day rather than failing the job.
-_MIN_MS, _MAX_MS = -2208988800000, 7258118400000
+# The days that a date can hold, years 1 to 9999.
+_FIRST_DAY, _LAST_DAY = -719162, 2932896
 
 
 def device_daily_traffic(device_log: DataFrame) -> DataFrame:
@@ -55,14 +55,13 @@ def device_daily_traffic(device_log: DataFrame) -> DataFrame:
 
     The daily base table behind the overall ranking: trends per device and
     day can be read from it without rescanning the raw log.  A time outside
-    the years 1900 to 2200 gives a NULL day.
+    the years 1 to 9999 gives a NULL day.
     """
     valid = valid_device_traffic(device_log)
-    ts = F.col("ts_ms")
     # Whole days since the epoch give the UTC day whatever the session time zone.
+    days = F.floor(F.col("ts_ms") / 86_400_000)
     day = F.when(
-        (ts >= _MIN_MS) & (ts < _MAX_MS),
-        F.date_from_unix_date(F.floor(ts / 86_400_000).cast("int")).cast("string"),
+        days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int")).cast("string")
     )
     return valid.groupBy("device_id", day.alias("day")).agg(
         F.sum("up_flow").cast("long").alias("up_flow"),
@@ -159,7 +158,7 @@ FROM ({_VALID}) AS v
 
 DEVICE_DAILY_TRAFFIC_SQL = f"""
 SELECT device_id,
-       CASE WHEN ts_ms >= -2208988800000 AND ts_ms < 7258118400000
+       CASE WHEN ts_ms >= -719162 * 86400000 AND ts_ms < 2932897 * 86400000
             THEN strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d') END AS day,
        CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
        count(*) AS lines

@@ -16,6 +16,8 @@ hot user never lands whole in one task.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from logweave.operators.grouping import (
     approx_distinct_null_as_one,
     distinct_count_null_as_one,
 )
-from logweave.operators.relational import cross_with_bounded, lookup_map
+from logweave.operators.relational import cross_with_distinct, lookup_map
 from logweave.session import scratch_path
 from logweave.sources.tables import read_table
 
@@ -201,48 +203,47 @@ def daily_site_metrics(access: DataFrame) -> DataFrame:
 def page_pv_week_trend(access: DataFrame, days: int = 7) -> DataFrame:
     """Zero-filled daily PV of every page over the last ``days`` log days.
 
-    The week ends at the newest ``a_date`` of the log (a scalar subquery,
-    evaluated once).  Pages are counted per day, each page's at most
-    ``days`` counts are gathered into a small map, and the week's days are
-    generated per page -- so no page is ever paired with more than
-    ``days`` rows and no join is needed to fill the gaps.
+    The week ends at the newest ``a_date`` of the log, which is looked up
+    first: the scan then reads the week's days only.  Pages are counted per
+    day, each page's at most ``days`` counts are gathered into a small map, and
+    the week's days are generated per page -- so no page is ever paired with
+    more than ``days`` rows and no join is needed to fill the gaps.
     """
-    latest = F.try_to_date(F.max("a_date"))
-    week = access.select(
-        F.transform(
-            F.sequence(F.date_sub(latest, days - 1), latest),
-            lambda d: F.date_format(d, "yyyy-MM-dd"),
-        )
-    ).scalar()
+    latest = access.agg(F.try_to_date(F.max("a_date"))).first()[0]
+    week = [str(latest - timedelta(days=k)) for k in reversed(range(days))] if latest else []
+    in_week = F.col("a_date").between(week[0], week[-1]) & F.col("a_date").isin(week) if week else F.lit(False)
     counts = (
-        access.where(F.col("pageid").isNotNull() & F.array_contains(week, F.col("a_date")))
+        access.where(F.col("pageid").isNotNull() & in_week)
         .groupBy("pageid", "a_date")
         .agg(F.count(F.lit(1)).alias("pv"))
     )
     per_page = counts.groupBy("pageid").agg(
         F.map_from_entries(F.collect_list(F.struct("a_date", "pv"))).alias("_by_day")
     )
-    return per_page.select("pageid", "_by_day", F.explode(week).alias("a_date")).select(
+    every_day = F.explode(F.array(*map(F.lit, week)).cast("array<string>"))
+    return per_page.select("pageid", "_by_day", every_day.alias("a_date")).select(
         "pageid",
         "a_date",
         F.coalesce(F.try_element_at("_by_day", F.col("a_date")), F.lit(0)).cast("long").alias("pv"),
     )
 
 
-def section_day_grid(access: DataFrame, max_sections: int = 100_000) -> DataFrame:
+def section_day_grid(access: DataFrame) -> DataFrame:
     """Views for every (day, section) pair, zero where a pair has none.
 
     Days are all distinct ``a_date`` values; sections are the distinct
-    non-null sections of views, checked to number at most ``max_sections``
-    before they are paired with each day.
+    non-null sections of views.  All three parts come from one small count per
+    day and section.
     """
-    views = access.where(_is_view() & F.col("section").isNotNull())
-    counts = views.groupBy("a_date", "section").agg(F.count(F.lit(1)).alias("pv"))
-    days = access.select("a_date").distinct()
-    grid = cross_with_bounded(days, views, "section", limit=max_sections)
+    viewed = F.when(_is_view(), F.col("section"))
+    counts = access.groupBy("a_date", viewed.alias("section")).agg(F.count(F.lit(1)).alias("pv"))
+    days = counts.select("a_date").distinct()
+    grid = cross_with_distinct(days, counts.where(F.col("section").isNotNull()), "section")
     return (
-        grid.join(counts, ["a_date", "section"], "left")
-        .select("a_date", "section", F.coalesce("pv", F.lit(0)).cast("long").alias("pv"))
+        grid.alias("g").join(
+            counts.alias("c"),
+            F.col("g.a_date").eqNullSafe(F.col("c.a_date")) & (F.col("g.section") == F.col("c.section")), "left")
+        .select("g.a_date", "g.section", F.coalesce("pv", F.lit(0)).cast("long").alias("pv"))
     )
 
 

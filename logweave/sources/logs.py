@@ -83,16 +83,20 @@ def complete_search_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def ad_click_user(line: Column | str = "line") -> Column:
-    """The user of an ad click line ``date user`` (second space field), or null."""
-    return field(java_split(F.col(line) if isinstance(line, str) else line, SPACE), 1)
+    """The user of an ad click line ``date user`` (second space field), or null.
+
+    Every space separates two fields, so a date and a space name the empty user.
+    """
+    return field(F.split(line, SPACE, -1), 1)
 
 
 def parse_product_clicks(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Product click lines ``user product category`` (single spaces).
 
     Lines with fewer than three fields are dropped; extra fields are ignored.
+    Empty fields count, at the end of a line too.
     """
-    parsed = _fields(df, line_col, SPACE)
+    parsed = df.select("*", F.explode(F.array(F.split(line_col, SPACE, -1))).alias("_parts"))
     return parsed.where(F.size("_parts") >= 3).select(
         *[c for c in df.columns if c != line_col],
         field("_parts", 0).alias("user_name"),

@@ -29,17 +29,15 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Read ``<base_dir>/<name>*.parquet`` files as a stream.
+    """Read ``<base_dir>/<name>.parquet``, a file or a folder of files, as a stream.
 
-    File streams need a folder, so the folder is watched and the file name is
-    matched with ``pathGlobFilter``; files already present are read first,
-    oldest first and at most ``max_files_per_trigger`` per micro-batch, new
-    ones as they land.  The schema comes from the current table so the
-    stream needs no inference.
+    Files already present are read first, oldest first and at most
+    ``max_files_per_trigger`` per micro-batch, new ones as they land.  The
+    schema comes from the current table so the stream needs no inference.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir.rstrip("/")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir.rstrip("/"))
+    # File streams take a single file only where the path is a pattern.
+    return reader.parquet(f"{path[:-1]}[t]")

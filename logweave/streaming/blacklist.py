@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators.relational import join_anti_flagged
-from logweave.plans.sql_text import space_fields
 from logweave.session import scratch_path
 from logweave.sources.logs import ad_click_user
 from logweave.sources.tables import read_table, stream_table
@@ -62,7 +61,7 @@ def blacklist_filter_job(
 
 BLACKLIST_FILTER_SQL = f"""
 SELECT arrived, line
-FROM (SELECT arrived, line, {space_fields('line')}[2] AS user_name FROM ad_events) AS c
+FROM (SELECT arrived, line, string_split(line, ' ')[2] AS user_name FROM ad_events) AS c
 WHERE user_name IS NULL
    OR user_name NOT IN (SELECT user_name FROM block_list WHERE blocked)
 """

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -73,10 +74,10 @@ class Changelog:
 
     def _newest_snapshot(self, spark: SparkSession) -> int | None:
         with_upto = StructType(self.schema.fields + [StructField("upto", LongType())])
-        try:
-            snaps = spark.read.schema(with_upto).parquet(self._snapshot_root())
-        except Exception:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self._snapshot_root())
+        if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
             return None
+        snaps = spark.read.schema(with_upto).parquet(self._snapshot_root())
         return snaps.select(F.max("upto")).first()[0]
 
     def _newest_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -150,6 +151,91 @@ def run_changelog(
     return log
 
 
+Deliver = Callable[[DataFrame, int], None]
+
+
+def print_rows(rows: DataFrame, batch_id: int) -> None:
+    """Deliver a batch's results to the console."""
+    print(f"Batch {batch_id}")
+    rows.show(truncate=False)
+
+
+class WindowSums:
+    """Sums per window and key over a stream, kept as the sums of each micro-batch.
+
+    A batch is summed on its own and written to ``<path>/batch_id=<n>/``;
+    reading adds the batches up.  Sums don't depend on the order of rows, so
+    late files and rows count like any others, and no state or watermark is
+    needed.  A retried batch replaces its own rows.
+
+    ``summarize`` turns a batch into rows with ``window_start``, ``window_end``,
+    the ``keys`` and values to add up; ``merge`` names another way to combine a
+    value.  ``finish`` makes the results from the sums, by default themselves;
+    its windows may reach over ``reach`` of earlier and later sums.  After each
+    batch ``deliver``, if given, gets the results of all windows that changed.
+    """
+
+    def __init__(self, path: str, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                 merge: dict[str, Callable[[str], Column]] | None = None,
+                 finish: Callable[[DataFrame], DataFrame] | None = None,
+                 reach: timedelta = timedelta(0), deliver: Deliver | None = None):
+        self.path, self.summarize = path.rstrip("/"), summarize
+        self.keys = ["window_start", "window_end", *keys]
+        self.merge, self.finish = merge or {}, finish or (lambda sums: sums)
+        self.reach, self.deliver = reach, deliver
+        self.schema: StructType | None = None
+
+    def initialize(self, stream: DataFrame) -> None:
+        """Write an empty batch ``-1`` so the folder is readable before any batch."""
+        empty = self.summarize(stream.sparkSession.createDataFrame([], stream.schema))
+        self.schema = empty.schema
+        empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{self.path}/batch_id={batch_id}"
+        self.summarize(batch).write.mode("overwrite").parquet(folder)
+        if self.deliver:
+            first, last = spark.read.schema(self.schema).parquet(folder).agg(
+                F.min("window_start"), F.max("window_start")).first()
+            if first is not None:
+                start = F.col("window_start")
+                near = self.sums(spark, start.between(first - self.reach, last + self.reach))
+                self.deliver(self.finish(near).where(start.between(first - self.reach, last)), batch_id)
+
+    def sums(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        rows = spark.read.schema(self.schema).parquet(self.path)
+        rows = rows if where is None else rows.where(where)
+        return rows.groupBy(*self.keys).agg(*[
+            self.merge[c](c).alias(c) if c in self.merge else F.sum(c).cast("long").alias(c)
+            for c in self.schema.names if c not in self.keys
+        ]).select(*self.schema.names)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """The results of all batches so far; also readable while the stream runs."""
+        return self.finish(self.sums(spark))
+
+
+def run_sums(
+    stream: DataFrame,
+    sums: WindowSums,
+    checkpoint: str,
+    trigger: str | None = None,
+    wait: bool = True,
+    sink: Deliver | None = None,
+) -> StreamingQuery:
+    """Stream micro-batches into ``sums``, through ``sink`` if given.
+
+    With ``wait`` the call returns once an available-now run has caught up
+    (or, with a processing-time ``trigger``, when the query stops).  Run
+    again with the same paths, it resumes after the last committed batch.
+    """
+    sums.initialize(stream)
+    query = start(stream.writeStream.foreachBatch(sink or sums.write_batch), checkpoint, trigger)
+    if wait:
+        query.awaitTermination()
+    return query
+
+
 def _seconds(interval: str) -> int:
     number, unit = interval.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}

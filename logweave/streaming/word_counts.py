@@ -15,26 +15,25 @@ from logweave.plans.sql_text import space_fields
 from logweave.plans.words import words
 from logweave.session import scratch_path
 from logweave.sources.tables import stream_table
-from logweave.streaming.feed import DEDUP_DELAY, deduplicated
+from logweave.streaming.feed import RecordKeys, once_per_record
 from logweave.sources.jdbc import JdbcSnapshotSink
-from logweave.streaming.runner import Changelog, run_changelog, start, window_columns
+from logweave.streaming.runner import (
+    Changelog,
+    Deliver,
+    WindowSums,
+    run_changelog,
+    run_sums,
+    start,
+    window_columns,
+)
 
 SPACE = " "
 
 
 def windowed_word_counts(
-    lines: DataFrame,
-    time_col: str,
-    window: str,
-    line_col: str = "line",
-    watermark: str | None = "1 minute",
+    lines: DataFrame, time_col: str, window: str, line_col: str = "line"
 ) -> DataFrame:
-    """Words per (tumbling window of ``time_col``, word) as a streaming aggregate.
-
-    ``watermark=None`` keeps a watermark the input already carries.
-    """
-    if watermark is not None:
-        lines = lines.withWatermark(time_col, watermark)
+    """Words per (tumbling window of ``time_col``, word)."""
     tokens = lines.select(
         F.window(time_col, window).alias("window"), words(line_col, SPACE).alias("word")
     )
@@ -42,41 +41,47 @@ def windowed_word_counts(
     return counts.select(*window_columns(), "word", "count")
 
 
+def word_sums(path: str, time_col: str, window: str, line_col: str = "line",
+              deliver: Deliver | None = None) -> WindowSums:
+    """Word counts per window under ``path``, added up over micro-batches."""
+    return WindowSums(path, lambda lines: windowed_word_counts(lines, time_col, window, line_col),
+                      ["word"], deliver=deliver)
+
+
 def running_word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Occurrences of each word since the query began (state never expires)."""
     tokens = lines.select(words(line_col, SPACE).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def topic_lines(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Decoded text of de-duplicated topic records (undecodable ones dropped)."""
-    unique = deduplicated(records.select("topic", "partition", "offset", "broker_ts", "value"), delay)
-    return unique.select("broker_ts", utf8_text("value").alias("line")).where(
+def topic_lines(records: DataFrame) -> DataFrame:
+    """Topic records with their decoded text (undecodable ones dropped)."""
+    return records.select("topic", "partition", "offset", "broker_ts", utf8_text("value").alias("line")).where(
         F.col("line").isNotNull()
     )
 
 
-def _windowed_job(spark, lines, time_col, window, name, trigger, watermark="1 minute"):
-    run = scratch_path(spark, name)
-    log: Changelog = run_changelog(
-        windowed_word_counts(lines, time_col, window, watermark=watermark),
-        f"{run}/counts", f"{run}/checkpoint", trigger,
-    )
-    return log.latest(spark, ["window_start", "word"])
-
-
-def live_word_count_job(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
+def live_word_count_job(
+    spark: SparkSession, tables_dir: str, trigger: str | None = None,
+    out_dir: str | None = None, deliver: Deliver | None = None,
+) -> DataFrame:
     """Words per one-second window of arrival time over the text-line stream."""
-    lines = stream_table(spark, tables_dir, "text_lines")
-    return _windowed_job(spark, lines, "arrived", "1 second", "live-word-count", trigger)
+    out = out_dir or scratch_path(spark, "live-word-count")
+    sums = word_sums(f"{out}/counts", "arrived", "1 second", deliver=deliver)
+    run_sums(stream_table(spark, tables_dir, "text_lines"), sums, f"{out}/checkpoint", trigger)
+    return sums.results(spark)
 
 
-def topic_word_count_job(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
+def topic_word_count_job(
+    spark: SparkSession, tables_dir: str, trigger: str | None = None,
+    out_dir: str | None = None, deliver: Deliver | None = None,
+) -> DataFrame:
     """Words per five-second window of broker time over the topic's record text."""
-    lines = topic_lines(stream_table(spark, tables_dir, "news_feed"))
-    # The de-duplication already set the watermark on broker_ts.
-    return _windowed_job(spark, lines, "broker_ts", "5 seconds", "topic-word-count", trigger,
-                         watermark=None)
+    out = out_dir or scratch_path(spark, "topic-word-count")
+    sums = word_sums(f"{out}/counts", "broker_ts", "5 seconds", deliver=deliver)
+    run_sums(topic_lines(stream_table(spark, tables_dir, "news_feed")), sums, f"{out}/checkpoint", trigger,
+             sink=once_per_record(RecordKeys(f"{out}/keys"), sums.write_batch))
+    return sums.results(spark)
 
 
 def running_word_count(
@@ -93,10 +98,13 @@ def running_word_count(
     return run_changelog(running_word_counts(lines), counts_dir, checkpoint, trigger)
 
 
-def running_word_count_job(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
-    run = scratch_path(spark, "running-word-count")
+def running_word_count_job(
+    spark: SparkSession, tables_dir: str, trigger: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Total occurrences of each word; with an ``out_dir`` of its own, a stopped job resumes there."""
+    out = out_dir or scratch_path(spark, "running-word-count")
     log = running_word_count(
-        stream_table(spark, tables_dir, "text_lines"), f"{run}/counts", f"{run}/checkpoint",
+        stream_table(spark, tables_dir, "text_lines"), f"{out}/counts", f"{out}/checkpoint",
         trigger,
     )
     return log.latest(spark, ["word"])
@@ -124,29 +132,26 @@ def folder_word_count(
     spark: SparkSession,
     folder: str,
     out_dir: str,
-    checkpoint: str,
     window: str = "5 seconds",
     trigger: str | None = None,
     max_bytes_per_trigger: int = 1 << 30,
+    deliver: Deliver | None = None,
 ) -> DataFrame:
     """Words per window over the lines of text files landing in ``folder``.
 
-    Files already in the folder are read first, then each new file once,
-    at most ``max_bytes_per_trigger`` bytes of files per micro-batch -- a bound
-    by volume, since such folders often hold many small files.  A line's
-    time is its file's modification time, the moment the file landed.
+    Each line starts with its time in microseconds and a tab.  Files already
+    in the folder are read first, then each new file once, at most
+    ``max_bytes_per_trigger`` bytes of files per micro-batch -- a bound by
+    volume, since such folders often hold many small files.
     """
-    lines = (
-        spark.readStream.format("text")
-        .option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-        .load(folder)
-        .select("value", F.col("_metadata.file_modification_time").alias("landed"))
-    )
-    log = run_changelog(
-        windowed_word_counts(lines, "landed", window, line_col="value"), out_dir, checkpoint,
-        trigger,
+    text = spark.readStream.format("text").option("maxBytesPerTrigger", str(max_bytes_per_trigger)).load(folder)
+    lines = text.select(
+        F.timestamp_micros(F.substring_index("value", "\t", 1).cast("long")).alias("landed"),
+        F.expr("substring(value, instr(value, '\t') + 1)").alias("line"),
     )
-    return log.latest(spark, ["window_start", "word"])
+    sums = word_sums(f"{out_dir}/counts", "landed", window, deliver=deliver)
+    run_sums(lines, sums, f"{out_dir}/checkpoint", trigger)
+    return sums.results(spark)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -29,7 +29,7 @@ from logweave.operators.ranking import (
     with_position,
 )
 from logweave.operators.relational import (
-    cross_with_bounded,
+    cross_with_distinct,
     filter_by_params,
     intersect_distinct,
     join_anti_flagged,
@@ -59,20 +59,26 @@ def test_anti_join_by_flag(spark):
 
 
 def test_inner_join_many_to_many_and_null_safe(spark):
-    left = spark.createDataFrame([(1, "s1"), (1, "s2"), (2, "s3"), (None, "s9")], "k int, v string")
-    right = spark.createDataFrame([(1, "100"), (2, "90"), (2, "60"), (3, "40"), (None, "0")],
-                                  "k int, w string")
+    left = spark.createDataFrame([(7, "x"), (7, "x"), (7, "y"), (8, "z"), (None, "n")], "k int, v string")
+    right = spark.createDataFrame([(7, "p"), (7, "q"), (9, "r"), (None, "m"), (None, "m")], "k int, w string")
     plain = sorted(tuple(r) for r in join_on_keys(left, right, ["k"]).collect())
-    assert plain == [(1, "s1", "100"), (1, "s2", "100"), (2, "s3", "60"), (2, "s3", "90")]
+    assert plain == sorted((7, v, w) for v in "xxy" for w in "pq")
     safe = join_on_keys(left, right, ["k"], null_safe=True)
-    assert safe.where(F.col("k").isNull()).count() == 1
+    assert safe.where(F.col("k").isNull()).count() == 2
+
+
+def test_semi_join_keeps_each_matching_row_once(spark):
+    left = spark.createDataFrame([(7, "x"), (7, "x"), (8, "z"), (None, "n")], "k int, v string")
+    right = spark.createDataFrame([(7,), (7,), (None,)], "k int")
+    kept = join_on_keys(left, right, ["k"], how="left_semi").collect()
+    assert [tuple(r) for r in kept] == [(7, "x"), (7, "x")]
 
 
 def test_cogroup_every_key_of_either_side(spark):
-    left = spark.createDataFrame([(1, "s1"), (1, "s2"), (2, "s3")], "k int, v string")
-    right = spark.createDataFrame([(1, "100"), (2, "90"), (2, "60"), (3, "40")], "k int, w string")
+    left = spark.createDataFrame([(5, "b"), (5, "a"), (5, "b"), (6, None)], "k int, v string")
+    right = spark.createDataFrame([(5, "t"), (4, "u"), (4, "u")], "k int, w string")
     got = {r.k: (r.vs, r.ws) for r in cogroup(left, right, "k", "v", "w", "vs", "ws").collect()}
-    assert got == {1: (["s1", "s2"], ["100"]), 2: (["s3"], ["60", "90"]), 3: ([], ["40"])}
+    assert got == {5: (["a", "b", "b"], ["t"]), 6: ([None], []), 4: ([], ["u", "u"])}
 
 
 def test_sorted_value_lists_keep_duplicates_and_nulls_last(spark):
@@ -141,12 +147,10 @@ def test_lookup_map_miss_is_null(spark):
     assert got == ["Home", None, None]
 
 
-def test_cross_with_bounded(spark):
+def test_cross_with_distinct(spark):
     days = spark.createDataFrame([("d1",), ("d2",)], "day string")
     vals = spark.createDataFrame([("x",), ("y",), ("x",)], "section string")
-    assert cross_with_bounded(days, vals, "section").count() == 4
-    with pytest.raises(ValueError):
-        cross_with_bounded(days, vals, "section", limit=1)
+    assert cross_with_distinct(days, vals, "section").count() == 4
 
 
 def test_set_operations(spark):

@@ -75,17 +75,26 @@ def test_line_split_is_evaluated_once(spark, sf0001):
     assert optimized.count("split(") == 1
 
 
-def test_stream_aggregates_combine_before_the_state_store(spark, sf0001):
+def test_running_totals_combine_before_the_state_store(spark, sf0001):
     from logweave.sources.tables import stream_table
+    from logweave.streaming.word_counts import running_word_counts
+
+    plan = plan_text(running_word_counts(stream_table(spark, sf0001, "text_lines")), "simple")
+    assert plan.index("StateStoreSave") < plan.index("partial_count")
+
+
+def test_window_counts_need_no_state(spark, sf0001):
+    from logweave.sources.tables import read_table
     from logweave.streaming import hot_lists, news_live
     from logweave.streaming.feed import valid_records
 
-    activity = news_live.activity_updates(
-        valid_records(stream_table(spark, sf0001, "news_feed")))
-    panes = hot_lists.keyword_pane_counts(stream_table(spark, sf0001, "search_log"))
+    activity = news_live.activity_updates(valid_records(read_table(spark, sf0001, "news_feed")))
+    panes = hot_lists.keyword_pane_counts(read_table(spark, sf0001, "search_log"))
     for df in (activity, panes):
         plan = plan_text(df, "simple")
-        assert "partial_count" in plan
-        assert "StateStoreRestore" in plan and "StateStoreSave" in plan
-        assert plan.index("StateStoreSave") < plan.index("partial_count")
-    assert "StreamingDeduplicate" in plan_text(activity, "simple")
+        assert "partial_count" in plan and plan.count("Exchange") == 1
+
+
+def test_week_trend_scans_the_week_only(spark, sf0001):
+    plan = plan_text(news.page_pv_week_trend_job(spark, sf0001))
+    assert "GreaterThanOrEqual(a_date" in plan and "LessThanOrEqual(a_date" in plan

@@ -20,25 +20,33 @@ from logweave.sources.sharded_lines import stream_lines
 from logweave.sources.tables import stream_table
 from logweave.streaming import feed, hot_lists, word_counts
 from logweave.streaming.custom_lines import land_lines
-from logweave.streaming.runner import Changelog, run_changelog, windows_from_panes
+from logweave.streaming.runner import Changelog, run_sums
 from tests.conftest import assert_same_rows, duckdb_rows
 
 
 def split_table(src_dir: str, name: str, parts: int, order_col: str, dest: str) -> list[str]:
-    """Write ``name`` as ``parts`` time-ordered files ``<name>-<i>.parquet`` into ``dest``."""
+    """Write ``name`` as ``parts`` time-ordered files into ``dest/<name>.parquet/``."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     table = table.take(pc.sort_indices(table, [(order_col, "ascending")]))
     size = -(-table.num_rows // parts)
     paths = []
     now = time.time() - 1000
     for i in range(parts):
-        path = os.path.join(dest, f"{name}-{i}.parquet")
+        path = os.path.join(dest, f"{name}.parquet", f"part-{i}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         pq.write_table(table.slice(i * size, size), path)
         os.utime(path, (now + i, now + i))
         paths.append(path)
     return paths
 
 
+def link_into(path: str, folder: str) -> None:
+    """Let a file of a table folder appear in the same table below ``folder``."""
+    target = os.path.join(folder, os.path.basename(os.path.dirname(path)), os.path.basename(path))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.link(path, target)
+
+
 def test_running_word_count_survives_restart(spark, sf0001):
     staging = tempfile.mkdtemp(prefix="replay-")
     incoming = tempfile.mkdtemp(prefix="incoming-")
@@ -46,10 +54,10 @@ def test_running_word_count_survives_restart(spark, sf0001):
     run = scratch_path(spark, "replay-running")
     # First run sees two files, the second run resumes after a third lands.
     for p in paths[:2]:
-        os.link(p, os.path.join(incoming, os.path.basename(p)))
+        link_into(p, incoming)
     lines = stream_table(spark, incoming, "text_lines", max_files_per_trigger=1)
     word_counts.running_word_count(lines, f"{run}/counts", f"{run}/cp")
-    os.link(paths[2], os.path.join(incoming, os.path.basename(paths[2])))
+    link_into(paths[2], incoming)
     lines = stream_table(spark, incoming, "text_lines", max_files_per_trigger=1)
     log = word_counts.running_word_count(lines, f"{run}/counts", f"{run}/cp")
     batches = {r.batch_id for r in log.read(spark).select("batch_id").distinct().collect()}
@@ -74,12 +82,9 @@ def test_hot_search_words_over_many_batches(spark, sf0001):
     incoming = tempfile.mkdtemp(prefix="search-")
     split_table(sf0001, "search_log", 4, "arrived", incoming)
     run = scratch_path(spark, "replay-hot")
-    panes = hot_lists.keyword_pane_counts(
-        stream_table(spark, incoming, "search_log", max_files_per_trigger=1))
-    log = run_changelog(panes, f"{run}/panes", f"{run}/cp")
-    windows = windows_from_panes(log.latest(spark, ["window_start", "keyword"]), ["keyword"],
-                                 ["count"], hot_lists.WINDOW, hot_lists.SLIDE)
-    ranked = hot_lists.rank_keywords(windows, 3)
+    rankings = hot_lists.keyword_rankings(f"{run}/panes", 3)
+    run_sums(stream_table(spark, incoming, "search_log", max_files_per_trigger=1), rankings, f"{run}/cp")
+    ranked = rankings.results(spark)
     got = ranked.select("window_start", "window_end", "rank", "keyword", "count")
     assert_same_rows(got, duckdb_rows(sf0001, hot_lists.HOT_SEARCH_WORDS_SQL))
 
@@ -90,9 +95,9 @@ def test_feed_ingest_resumes_without_duplicates(spark, sf0001):
     paths = split_table(sf0001, "news_feed", 3, "broker_ts", staging)
     run = scratch_path(spark, "replay-ingest")
     for i, p in enumerate(paths):
-        os.link(p, os.path.join(incoming, os.path.basename(p)))
+        link_into(p, incoming)
         records = stream_table(spark, incoming, "news_feed", max_files_per_trigger=1)
-        feed.ingest_stream(records, f"{run}/out", f"{run}/cp", delay="7 days").awaitTermination()
+        feed.ingest_stream(records, f"{run}/out", f"{run}/cp").awaitTermination()
     landed = feed.read_ingested(spark, f"{run}/out")
     assert_same_rows(landed, duckdb_rows(sf0001, feed.NEWS_FEED_INGEST_SQL))
     stats = spark.read.parquet(f"{run}/out/stats")
@@ -125,7 +130,7 @@ def test_compacted_changelog_reads_the_same(spark, sf0001):
     run = scratch_path(spark, "replay-compact")
     log = None
     for i, p in enumerate(paths):
-        os.link(p, os.path.join(incoming, os.path.basename(p)))
+        link_into(p, incoming)
         lines = stream_table(spark, incoming, "text_lines", max_files_per_trigger=1)
         log = word_counts.running_word_count(lines, f"{run}/counts", f"{run}/cp")
         if i < 2:
