@@ -3,8 +3,8 @@
 Each shard is a Parquet file in a folder; a shard only ever grows by new
 files appearing, never by rewriting one, so the number of rows taken from
 each shard is a complete, replayable offset.  A micro-batch reads, for
-every shard, the rows between the previous and the new offset; each shard
-range is one input partition read on an executor straight into Arrow
+every shard, the rows between the previous and the new offset; each row group
+in that range is one input partition read on an executor straight into Arrow
 batches.  Restarting from a checkpoint re-reads exactly the uncommitted
 ranges.
 
@@ -32,17 +32,35 @@ SCHEMA = "shard STRING, shard_offset BIGINT, line_id BIGINT, arrived TIMESTAMP,
 LINE_COLUMNS = ["line_id", "arrived", "line"]
 
 
-def _list_shards(path: str, pattern: str) -> dict[str, int]:
-    """Shard file path -> row count (from the Parquet footer only)."""
-    filesystem, root = pafs.FileSystem.from_uri(path) if "://" in path else (
-        pafs.LocalFileSystem(), path)
-    infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=False))
-    shards = {}
-    for info in infos:
-        if info.type == pafs.FileType.File and fnmatch.fnmatch(info.base_name, pattern):
-            with filesystem.open_input_file(info.path) as handle:
-                shards[info.path] = pq.ParquetFile(handle).metadata.num_rows
-    return shards
+def _open_path(path: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+
+def _list_shards(path: str, pattern: str) -> list[str]:
+    """The files of ``path`` that match, and those in folders that match, with their file system.
+
+    A table may be one file or a folder of files.
+    """
+    filesystem, root = _open_path(path)
+    prefix = path[: len(path) - len(root)] if path.endswith(root) else ""
+    shards = []
+    for info in filesystem.get_file_info(pafs.FileSelector(root)):
+        if fnmatch.fnmatch(info.base_name, pattern):
+            inside = [info] if info.type == pafs.FileType.File else filesystem.get_file_info(
+                pafs.FileSelector(info.path))
+            shards += [prefix + i.path for i in inside if i.type == pafs.FileType.File
+                       and i.base_name.endswith(".parquet") and i.base_name[0] not in "._"]
+    if not shards:
+        raise FileNotFoundError(f"no file of {path} matches {pattern}")
+    return sorted(shards)
+
+
+def _row_groups(shard: str) -> list[int]:
+    """Rows of each row group, from the Parquet footer only."""
+    filesystem, path = _open_path(shard)
+    with filesystem.open_input_file(path) as handle:
+        footer = pq.ParquetFile(handle).metadata
+        return [footer.row_group(i).num_rows for i in range(footer.num_row_groups)]
 
 
 class ShardRange(InputPartition):
@@ -56,25 +74,33 @@ class ShardedLinesReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.pattern = options.get("pattern", "*.parquet")
+        self.footers: dict[str, list[int]] = {}  # files are never rewritten
 
     def initialOffset(self) -> dict:
         return {"shards": {}}
 
+    def row_groups(self, shard: str) -> list[int]:
+        if shard not in self.footers:
+            self.footers[shard] = _row_groups(shard)
+        return self.footers[shard]
+
     def latestOffset(self) -> dict:
-        return {"shards": _list_shards(self.path, self.pattern)}
+        return {"shards": {s: sum(self.row_groups(s)) for s in _list_shards(self.path, self.pattern)}}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         done = start.get("shards", {})
         ranges = []
         for shard, total in sorted(end.get("shards", {}).items()):
-            first = done.get(shard, 0)
+            first, row = done.get(shard, 0), 0
             if total > first:
-                ranges.append(ShardRange(shard, first, total))
+                for rows in self.row_groups(shard):
+                    if max(first, row) < min(total, row + rows):
+                        ranges.append(ShardRange(shard, max(first, row), min(total, row + rows)))
+                    row += rows
         return ranges
 
     def read(self, partition: ShardRange) -> Iterator[pa.RecordBatch]:
-        filesystem, path = (pafs.FileSystem.from_uri(partition.shard)
-                            if "://" in partition.shard else (pafs.LocalFileSystem(), partition.shard))
+        filesystem, path = _open_path(partition.shard)
         with filesystem.open_input_file(path) as handle:
             shard = pq.ParquetFile(handle)
             row = 0

@@ -18,7 +18,7 @@ def land_lines(lines: DataFrame, out_dir: str, checkpoint: str, trigger: str | N
 def custom_source_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the text-line table through the sharded source and return the landed lines."""
     run = scratch_path(spark, "custom-source-lines")
-    query = land_lines(stream_lines(spark, tables_dir, "text_lines*.parquet"),
+    query = land_lines(stream_lines(spark, tables_dir, "text_lines.parquet"),
                        f"{run}/lines", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(SCHEMA).parquet(f"{run}/lines")

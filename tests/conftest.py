@@ -18,7 +18,7 @@ from logweave.session import RECOMMENDED_CONF
 TABLES = [
     "news_access", "news_feed", "search_log", "device_log", "product_events",
     "ad_events", "block_list", "text_lines", "student_infos", "student_scores",
-    "student_json", "revenue_lines",
+    "student_json", "revenue_lines", "user_accounts",
 ]
 
 

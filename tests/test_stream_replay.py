@@ -13,6 +13,8 @@ import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logweave.session import scratch_path
@@ -123,6 +125,25 @@ def test_sharded_source_reads_each_line_once_across_restarts(spark, sf0001):
     assert_same_rows(landed, duckdb_rows(sf0001, "SELECT line_id, arrived, line FROM text_lines"))
 
 
+def test_sharded_source_reads_table_folders_by_row_group(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="groups-")
+    os.makedirs(f"{folder}/text_lines.parquet")
+    table = pq.read_table(os.path.join(sf0001, "text_lines.parquet"))
+    half = table.num_rows // 2
+    for i in range(2):
+        pq.write_table(table.slice(i * half, half if i == 0 else None),
+                       f"{folder}/text_lines.parquet/part-{i}.parquet", row_group_size=half // 3)
+    run = scratch_path(spark, "shard-groups")
+    lines = stream_lines(spark, f"file://{folder}", "text_lines.parquet")
+    land_lines(lines, f"{run}/lines", f"{run}/cp").awaitTermination()
+    landed = spark.read.parquet(f"{run}/lines")
+    assert_same_rows(landed.select("line_id", "arrived", "line"),
+                     duckdb_rows(sf0001, "SELECT line_id, arrived, line FROM text_lines"))
+    assert landed.select(F.input_file_name()).distinct().count() >= 6
+    with pytest.raises(StreamingQueryException, match="no file of"):
+        land_lines(stream_lines(spark, folder, "absent.parquet"), f"{run}/none", f"{run}/cp2").awaitTermination()
+
+
 def test_compacted_changelog_reads_the_same(spark, sf0001):
     staging = tempfile.mkdtemp(prefix="compact-")
     incoming = tempfile.mkdtemp(prefix="compact-in-")
