@@ -1,10 +1,10 @@
 """Structured Streaming jobs.
 
-Windowed and running counts are streaming aggregations in *update* mode
-with a watermark on the event-time column, so state for closed windows is
-dropped.  Each micro-batch's updated rows go to a :class:`Changelog`: a
-folder per batch id, overwritten when a batch is retried, so a replay never
-adds rows twice.  The current (and, once the input is read, final) result
-is the latest row per key across batches.  Unlike append mode, this needs
-no later event to close the newest windows when a finite input ends.
+Window counts are sums: each micro-batch is counted on its own and written to a
+folder per batch id, overwritten when a batch is retried, and reading adds the
+batches up (:class:`~logweave.streaming.runner.WindowSums`).  Results don't
+depend on how rows are spread over batches, and can be read while a job runs.
+Running totals are a stateful aggregation whose updated rows go to a
+:class:`~logweave.streaming.runner.Changelog`; the current total is the latest
+row per key.
 """
