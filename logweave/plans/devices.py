@@ -158,7 +158,7 @@ FROM ({_VALID}) AS v
 
 DEVICE_DAILY_TRAFFIC_SQL = f"""
 SELECT device_id,
-       CASE WHEN ts_ms >= -719162 * 86400000 AND ts_ms < 2932897 * 86400000
+       CASE WHEN ts_ms >= -62135596800000 AND ts_ms < 253402300800000
             THEN strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d') END AS day,
        CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
        count(*) AS lines
