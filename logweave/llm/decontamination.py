@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +195,7 @@ class ItemIndex:
         if not words:
             return found
         get, none = self.numbers.get, len(self.numbers)
-        numbers = np.array([get(w, none) for w in words])
+        numbers = np.fromiter(map(get, words, repeat(none)), np.int64, len(words))
         known = _Known(numbers, none)
         for group in self.groups:
             for start, end, known_words in group.passages(known):
