@@ -1,12 +1,13 @@
-"""Users across the logs: what ads and searches lead to, and one profile per user."""
+"""Users across the logs: what ads and searches lead to, one profile per user, products that share users."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.ranking import top_n_per_group
 from logweave.plans.search import SEARCH_LOG_PARSE_SQL
-from logweave.sources.logs import SPACE, ad_click_user, complete_search_lines
+from logweave.sources.logs import SPACE, ad_click_user, complete_search_lines, parse_product_clicks
 from logweave.sources.tables import read_table
 
 _DAY_US, _HOUR_US = 86_400_000_000, 3_600_000_000
@@ -88,6 +89,26 @@ def user_activity_profile(search_log: DataFrame, ad_events: DataFrame, product_e
         F.least("first", "from").alias("first_seen"), F.greatest("last", "to").alias("last_seen"))
 
 
+def related_products(product_events: DataFrame, most: int = 3) -> DataFrame:
+    """For each product, the ``most`` others that most of its users also clicked.
+
+    Each pair of products is counted once, in each task before the shuffle, and
+    then listed under both.
+    """
+    clicks = parse_product_clicks(product_events).where(
+        (F.col("user_name") != "") & (F.col("product") != "")).select("user_name", "product").distinct()
+    others = clicks.withColumnRenamed("product", "other")
+    pairs = clicks.join(others, "user_name").where(F.col("product") < F.col("other")).groupBy(
+        "product", "other").agg(F.count(F.lit(1)).alias("shared_users"))
+    both = pairs.select("shared_users", F.explode(F.array(
+        F.struct("product", F.col("other").alias("related_product")),
+        F.struct(F.col("other").alias("product"), F.col("product").alias("related_product")),
+    )).alias("pair")).select("pair.*", "shared_users")
+    order = [F.col("shared_users").desc(), F.col("related_product").asc()]
+    return top_n_per_group(both, ["product"], order, most, "rank").select(
+        "product", "rank", "related_product", "shared_users")
+
+
 def converting_ad_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return converting_ad_clicks(*[read_table(spark, tables_dir, t) for t in ("ad_events", "product_events")])
 
@@ -102,6 +123,10 @@ def user_activity_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
         "search_log", "ad_events", "product_events", "user_accounts", "news_access")])
 
 
+def related_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related_products(read_table(spark, tables_dir, "product_events"))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 CONVERTING_AD_CLICKS_SQL = """
@@ -147,3 +172,18 @@ FROM (SELECT user_name, CAST(arrived AS TIMESTAMP) AS arrived, log FROM lines UN
 WHERE user_name <> ''
 GROUP BY user_name
 """
+
+RELATED_PRODUCTS_SQL = """
+WITH clicks AS (
+  SELECT DISTINCT parts[1] AS user_name, parts[2] AS product
+  FROM (SELECT string_split(line, ' ') AS parts FROM product_events) AS s
+  WHERE len(parts) >= 3 AND parts[1] <> '' AND parts[2] <> ''
+), shared AS (
+  SELECT a.product, b.product AS related_product, count(*) AS shared_users
+  FROM clicks AS a JOIN clicks AS b ON a.user_name = b.user_name AND a.product <> b.product
+  GROUP BY ALL
+)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY shared_users DESC, related_product) AS rank,
+       related_product, shared_users
+FROM shared QUALIFY rank <= 3
+"""

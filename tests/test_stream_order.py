@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.session import scratch_path
 from logweave.sources import tables
-from logweave.streaming import feed, hot_lists, news_live, word_counts
+from logweave.streaming import feed, hot_lists, news_live, visits, word_counts
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 
@@ -45,6 +45,7 @@ JOBS = [
     (hot_lists.hot_products_ranking_job, hot_lists.HOT_PRODUCTS_RANKING_SQL),
     (feed.news_feed_ingest_job, feed.NEWS_FEED_INGEST_SQL),
     (feed.news_feed_rejects_job, feed.NEWS_FEED_REJECTS_SQL),
+    (visits.visit_sessions_job, visits.VISIT_SESSIONS_SQL),
     (news_live.live_page_uv_job, news_live.LIVE_PAGE_UV_SQL),
     (news_live.live_register_count_job, news_live.LIVE_REGISTER_COUNT_SQL),
     (word_counts.live_word_count_job, word_counts.LIVE_WORD_COUNT_SQL),
@@ -58,7 +59,7 @@ def test_one_file_per_batch_gives_the_same_result(spark, split_tables, monkeypat
     assert_same_rows(job(spark, split_tables), duckdb_rows(f"{data_dir()}/sf0.001", sql))
 
 
-@pytest.mark.parametrize("job,sql", JOBS[2:6], ids=[j.__name__ for j, _ in JOBS[2:6]])
+@pytest.mark.parametrize("job,sql", JOBS[2:7], ids=[j.__name__ for j, _ in JOBS[2:7]])
 def test_odd_tables(spark, job, sql):
     assert_same_rows(job(spark, f"{data_dir()}/odd"), duckdb_rows(f"{data_dir()}/odd", sql))
 
@@ -96,3 +97,23 @@ def test_an_empty_date_stays_empty(spark):
     landed = feed.news_feed_ingest_job(spark, folder)
     assert sorted(r.a_date for r in landed.collect()) == ["", "2026-06-01"]
     assert landed.where(F.col("a_date") == "").count() == 1
+
+
+def test_a_late_view_joins_two_visits(spark):
+    # Topic records made up for the test, in minutes after midnight.
+    def land(folder, offset, minute, page):
+        at = f"timestamp'2026-06-01 00:00:00' + interval {minute} minutes"
+        spark.range(1).select(
+            F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(offset).cast("long").alias("offset"),
+            F.expr(at).alias("broker_ts"), F.encode(F.lit(f"2026-06-01 1 7 {page} a view"), "utf-8").alias("value"),
+        ).coalesce(1).write.mode("append").parquet(f"{folder}/news_feed.parquet")
+
+    folder, out = scratch_path(spark, "late-view"), scratch_path(spark, "late-view-out")
+    for offset, minute, page in ((0, 0, 1), (1, 50, "null"), (2, 80, 1)):
+        land(folder, offset, minute, page)
+    first = visits.visit_sessions_job(spark, folder, out_dir=out).orderBy("visit_start")
+    # A pause of exactly half an hour starts a new visit.
+    assert [tuple(r)[3:] for r in first.collect()] == [(1, 1, 1, 1), (1, 0, None, None), (1, 1, 1, 1)]
+    land(folder, 3, 25, 2)
+    then = visits.visit_sessions_job(spark, folder, out_dir=out).orderBy("visit_start")
+    assert [tuple(r)[3:] for r in then.collect()] == [(3, 2, 1, None), (1, 1, 1, 1)]
