@@ -46,12 +46,16 @@ def words_of(text: str | None) -> list[str]:
 
 
 def split_item(text: str) -> tuple[list[str], int]:
-    """The words of an item, and where its answer starts: at the last sentence, if there are several."""
+    """The words of an item, and where its answer starts.
+
+    The answer is the last sentence, with those before it while it is under
+    five words; an item that leaves no such question is one part, from 0.
+    """
     words = words_of(text)
-    ends = [m.end() for m in _SENTENCE_END.finditer(text)]
-    for end in reversed(ends):
-        if last := words_of(text[end:]):
-            return words, len(words) - len(last) if len(last) < len(words) else 0
+    for sentence_end in reversed(list(_SENTENCE_END.finditer(text))):
+        answer = len(words) - len(words_of(text[sentence_end.end():]))
+        if len(words) - answer >= SHINGLE_WORDS:
+            return words, answer if answer >= SHINGLE_WORDS else 0
     return words, 0
 
 
@@ -218,9 +222,8 @@ def _overlap(item: list[str], answer: int, passage: list[str], held: dict[int, s
     hits = np.array([s in held[size] for s in shingles(item)])
     if hits.mean() < SIMILARITY:
         return None
-    there = np.zeros(len(item), bool)
-    for i in hits.nonzero()[0]:
-        there[i : i + size] = True
+    words = set(passage)
+    there = np.array([w in words for w in item])
     parts = float(there[: answer or None].mean()), float(there[answer:].mean())
     return (float(hits.mean()), *parts) if min(parts) >= PART_OVERLAP else None
 

@@ -41,6 +41,17 @@ def test_altered_items_and_odd_rows(spark, odd_rows, monkeypatch):
     assert decontamination.find_items(docs.limit(0), items).count() == 0
 
 
+def test_an_answer_is_more_than_a_closing_word(spark):
+    question = "Name the river that flows through the old town of the capital, past the mill and under nine bridges."
+    item = f"{question} It is the long green one. Correct."
+    words, answer = decontamination.split_item(item)
+    assert words[answer:] == ["it", "is", "the", "long", "green", "one", "correct"]
+    assert decontamination.split_item("One. Two.") == (["one", "two"], 0)
+    docs = documents(spark, [(1, item.replace("Correct", "Right"), "en", "a"), (2, question, "en", "a")])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.id for r in decontamination.find_items(docs, items).collect()] == [1]
+
+
 def targets_by_filling(sizes, weights=(3, 1, 2), share=1.5, most=2):
     """Give each open source its weight's share until none is above its limit."""
     names = sorted(sizes, key=lambda s: (s is None, s))
