@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.relational import join_on_keys
 from logweave.plans.students import good_students
 
 
@@ -75,11 +76,9 @@ def good_students_jdbc(
 class JdbcSnapshotSink:
     """``foreachBatch`` sink writing each batch's snapshot to ``table`` with its batch id.
 
-    Before writing, the sink asks the database whether rows of this batch id
-    are already there (an earlier attempt of the same batch committed), and
-    then writes nothing, so a retried batch never adds a second copy.  The
-    rows of one batch are written in a single task and transaction so a
-    failed attempt leaves no partial snapshot behind.
+    The tasks write their parts side by side.  A batch may be tried again after
+    some of them have committed: rows that the database already has for this
+    batch id are left out then, so none is missing or there twice.
     """
 
     def __init__(self, url: str, table: str, properties: dict[str, str] | None = None):
@@ -87,12 +86,9 @@ class JdbcSnapshotSink:
         self.table = table
         self.properties = properties or {}
 
-    def _already_written(self, spark: SparkSession, batch_id: int) -> bool:
-        probe = read_jdbc(spark, self.url, self.table, self.properties)
-        return probe.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self._already_written(batch.sparkSession, batch_id):
-            return
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table = read_jdbc(batch.sparkSession, self.url, self.table, self.properties)
+        written = table.where(F.col("batch_id") == F.lit(batch_id))
+        rows = join_on_keys(rows, written, rows.columns, how="left_anti", null_safe=True)
         write_jdbc(rows, self.url, self.table, properties=self.properties)

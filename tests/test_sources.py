@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from logweave.sources import catalog
+from logweave.sources import catalog, jdbc
 from logweave.sources.files import (
     apply_schema,
     convert_append,
@@ -113,3 +113,16 @@ def test_register_tables_for_sql(spark, sf0001):
     rows = spark.sql(
         "SELECT count(*) AS n FROM logweave_sql.news_access WHERE action = 'view'").first().n
     assert rows == spark.read.parquet(f"{sf0001}/news_access.parquet").where("action = 'view'").count()
+
+
+def test_retried_snapshot_adds_only_missing_rows(spark, monkeypatch):
+    # Stands in for the database: rows written so far.
+    table = [("a", 1, 0), ("a", 2, 1)]
+    schema = "word string, count long, batch_id long"
+    monkeypatch.setattr(jdbc, "read_jdbc", lambda *_: spark.createDataFrame(table, schema))
+    monkeypatch.setattr(jdbc, "write_jdbc", lambda rows, *_, **__: table.extend(tuple(r) for r in rows.collect()))
+    snapshot = spark.createDataFrame([("a", 2), ("b", 1), (None, 1)], "word string, count long")
+    sink = jdbc.JdbcSnapshotSink("jdbc:none", "wordcount")
+    for _ in range(2):
+        sink(snapshot, 1)
+    assert sorted(table, key=str) == [("a", 1, 0), ("a", 2, 1), ("b", 1, 1), (None, 1, 1)]
