@@ -43,6 +43,28 @@ TEMPLATES = (
     ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."),
+    ("Reserved", "All rights reserved."),
+    ("Reserved", "Copyright (c) 2020 by the authors. All rights reserved."),
+    ("Reserved", "No part of this publication may be reproduced without the prior written permission of the publisher."),
+    ("Reserved", "Alle Rechte vorbehalten."),
+    ("Reserved", "Tous droits réservés."),
+    ("Reserved", "Todos los derechos reservados."),
+    # Names alone, as in short notices.
+    ("MIT", "MIT License"),
+    ("Apache", "Apache License"),
+    ("Apache", "Apache-2.0"),
+    ("GPL", "GNU General Public License"),
+    ("GPL", "GPL"),
+    ("GPL", "GPLv2"),
+    ("GPL", "GPLv3"),
+    ("LGPL", "LGPL"),
+    ("AGPL", "AGPL"),
+    ("BSD", "BSD License"),
+    ("MPL", "Mozilla Public License"),
+    ("MPL", "MPL 2.0"),
+    ("CC-BY", "CC BY"),
+    ("CC-BY-SA", "CC BY-SA"),
+    ("CC-BY-NC", "CC BY-NC"),
 )
 
 # Ordinary sentences that use the words of licences.
@@ -54,15 +76,24 @@ OTHER = (
     "This version of the story is under review and was never released.",
     "The copyright of the photographs belongs to the family.",
     "Students work under the terms of their contract with the school.",
+    "All seats in the front row are reserved for the families.",
+    "The rights of the workers were discussed at all of the meetings.",
+    "Wir fahren mit dem Zug nach Hause.",
+    "Mit freundlichen Grüßen",
+    "Sorry, I put you in cc by mistake.",
+    "Under the bridge, by the water, of all places.",
 )
 
-# Every template has one of these, and so has every paragraph that is looked at.
-CUES = ("licen", "permission", "redistribut", "mozilla public")
+# Paragraphs of the corpus with one of these may be notices, and are no examples of ordinary text.
+CUES = ("licen", "permission", "redistribut", "mozilla", "copyright", "gpl", "cc by", "apache",
+        "rights reserved", "rechte vorbehalten", "droits réservés", "derechos reservados")
 
 # Ordinary paragraphs of the corpus used in training, at most about.
 SAMPLE_PARAGRAPHS = 2000
 SAMPLE_DOCUMENTS = 400
 SIMILARITY = 0.7
+# A paragraph of fewer words and pairs counts as this many: a single common word is no notice.
+LEAST_TERMS = 3
 
 
 def terms(text: Column) -> Column:
@@ -106,7 +137,8 @@ class LicenseModel:
         names = F.array(*map(F.lit, self.families))
         best = F.array_max(F.transform(vector_to_array("probability"), lambda p, i: F.struct(
             p.alias("probability"), F.element_at(names, i + 1).alias("family"))))
-        return scored.select(*rows.columns, best.alias("best")).select(*rows.columns, "best.*")
+        # Exploded, so that later filters don't compute it once more.
+        return scored.select(*rows.columns, F.explode(F.array(best)).alias("best")).select(*rows.columns, "best.*")
 
 
 def fit_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenseModel:
@@ -155,16 +187,15 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts have no notices; repeated documents each have their rows.
     """
     model = fit_licenses(docs, id_col, text_col)
-    # Texts without any cue are left before they are cut into lines.
-    likely = paragraphs(docs.where(has_cue(F.col(text_col))), id_col, text_col).where(has_cue(F.col("text")))
-    named = model.classify(likely.withColumn("terms", terms(F.col("text")))).where(
+    every = paragraphs(docs, id_col, text_col).withColumn("terms", terms(F.col("text")))
+    named = model.classify(every.where(F.size("terms") > 0)).where(
         (F.col("family") != NONE) & (F.col("probability") >= model.certain))
     templates = F.array(*[F.struct(F.lit(f).alias("family"), terms(F.lit(t)).alias("terms"))
                           for f, t in TEMPLATES])
     shared = F.array_max(F.transform(
         F.filter(templates, lambda t: t["family"] == F.col("family")),
         lambda t: F.size(F.array_intersect(t["terms"], F.col("terms")))
-        / F.least(F.size(t["terms"]), F.size("terms"))))
+        / F.least(F.size(t["terms"]), F.greatest(F.size("terms"), F.lit(LEAST_TERMS)))))
     return named.withColumn("similarity", shared).where(F.col("similarity") >= SIMILARITY).select(
         "id", "paragraph", "family", "probability", "similarity", "text")
 

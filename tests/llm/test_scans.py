@@ -112,3 +112,12 @@ def test_license_notices(spark):
     found = licenses.find_licenses(documents(spark, rows)).collect()
     assert sorted((r.id, r.paragraph, r.family) for r in found) == [(1, 1, "MIT"), (2, 0, "Apache")]
     assert licenses.find_licenses(documents(spark, [])).count() == 0
+
+
+def test_short_and_reserved_notices(spark):
+    """Notices, made up for the test, that have no word like "licence"."""
+    notices = {"All rights reserved.": "Reserved", "CC BY-SA 4.0": "CC-BY-SA", "Distributed under GPL v3": "GPL"}
+    ordinary = ["Mit.", "All of the seats were taken.", ""]
+    rows = [(i, text, "en", "a") for i, text in enumerate([*notices, *ordinary])]
+    found = licenses.find_licenses(documents(spark, rows)).collect()
+    assert {r.text: r.family for r in found} == notices
