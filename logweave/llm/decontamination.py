@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Share of the question's words, and of the answer's, that must be found.
 PART_OVERLAP = 0.5
+# Share of an item's words that each of the two has at least, if need be with words
+# of the other: a passage that holds enough of the item then has half of both,
+# wherever words are missing.
+PART_WORDS = 0.4
 K1, B = 1.2, 0.75
 
 # Items of one index: a larger benchmark is searched index by index, so that
@@ -222,6 +227,9 @@ def _overlap(item: list[str], answer: int, passage: list[str], held: dict[int, s
     hits = np.array([s in held[size] for s in shingles(item)])
     if hits.mean() < SIMILARITY:
         return None
+    if answer:
+        least = ceil(PART_WORDS * len(item))
+        answer = min(max(answer, least), len(item) - least)
     words = set(passage)
     there = np.array([w in words for w in item])
     parts = float(there[: answer or None].mean()), float(there[answer:].mean())

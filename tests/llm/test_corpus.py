@@ -52,6 +52,18 @@ def test_an_answer_is_more_than_a_closing_word(spark):
     assert [r.id for r in decontamination.find_items(docs, items).collect()] == [1]
 
 
+def test_items_cut_short_are_found(spark):
+    question = "Name the river that flows through the old town of the capital, past the mill and under nine bridges."
+    items = [f"{question} It is the green one.", f"Where is it? {question}", f"Which river is it then? {question}"]
+    words = [decontamination.words_of(item) for item in items]
+    # As many words as a similarity of 0.8 allows are missing at one end.
+    cuts = [(len(w) - decontamination.SHINGLE_WORDS + 1) // 5 for w in words]
+    texts = [" ".join(part) for w, n in zip(words, cuts, strict=True) for part in (w[:-n], w[n:])]
+    docs = documents(spark, [(i, f"Before. {text} after.", "en", "a") for i, text in enumerate(texts)])
+    found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(i, i // 2) for i in range(len(texts))} <= {(r.id, r.item_id) for r in found.collect()}
+
+
 def targets_by_filling(sizes, weights=(3, 1, 2), share=1.5, most=2):
     """Give each open source its weight's share until none is above its limit."""
     names = sorted(sizes, key=lambda s: (s is None, s))
