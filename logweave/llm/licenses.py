@@ -1,13 +1,16 @@
 """Licence notices in texts, by a trained paragraph classifier and templates.
 
 A sparse logistic regression on word 1- and 2-grams names the licence family of
-a paragraph, or none.  Families it is unsure of count as unknown, at a level set
-on ordinary paragraphs.  A prediction stands if the paragraph also shares most
-of its wording with one of the family's templates.
+a paragraph, or none.  A paragraph is a notice if it is less likely to be ordinary
+than a level set on labelled paragraphs kept out of training.  The family stands
+if the paragraph also shares most of its wording with one of the family's
+templates; else the licence is unknown.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +22,7 @@ from logweave.session import checkpoint_dir
 from logweave.sources.tables import read_table
 
 NONE = "none"
+UNKNOWN = "unknown"
 
 # Usual notices of each licence family.
 TEMPLATES = (
@@ -67,6 +71,25 @@ TEMPLATES = (
     ("CC-BY-NC", "CC BY-NC"),
 )
 
+# Notices of licences outside the families.
+UNLISTED = (
+    "Licensed under the Eclipse Public License 2.0.",
+    "Released under the ISC License.",
+    "This software is provided under the zlib license.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 License.",
+    "Licensed under CC BY-ND 4.0.",
+    "Dedicated to the public domain under CC0 1.0.",
+    "Use of this software is governed by the license agreement of the company.",
+    "This program is made available under a commercial licence.",
+    "This file is licensed to you under the terms of the vendor's software license.",
+    "You may use, copy and distribute this software under the terms of the following license.",
+    "Licensed under the Academic Free License 3.0.",
+    "Licensed under the Open Data Commons Licence.",
+    "The fonts are subject to the Open Font License.",
+    "Released under the Public Licence of the city.",
+)
+
 # Ordinary sentences that use the words of licences.
 OTHER = (
     "He lost his driving licence after the accident and had to take the bus to work.",
@@ -82,6 +105,42 @@ OTHER = (
     "Mit freundlichen Grüßen",
     "Sorry, I put you in cc by mistake.",
     "Under the bridge, by the water, of all places.",
+    "The pub lost its licence in May.",
+    "A hunting license must be renewed every year.",
+    "They distributed the leaflets at the gate under the terms of the agreement.",
+    "The software of the machine was updated by the company.",
+    "The driver showed the officer a licence that was not valid.",
+    "You need a licence to keep a dog in this city.",
+    "She studied physics at MIT and moved to Boston.",
+    "The Apache people lived in the mountains.",
+    "An Apache helicopter flew over the town.",
+    "All children have the same rights.",
+)
+
+# Labelled paragraphs kept out of training: notices, and ordinary sentences.
+KEPT_NOTICES = (
+    "Licensed under the Common Development and Distribution License.",
+    "Released under the Artistic License 2.0.",
+    "This package is distributed under the Python Software Foundation License.",
+    "This software is licensed under the Example Corporation Software License Agreement.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "The source code is available under the PostgreSQL License.",
+    "Distributed under the MIT license, see the file LICENSE.",
+    "This project is licensed under the terms of the Apache License 2.0.",
+    "Text is available under the Creative Commons Attribution-ShareAlike License.",
+    "Copyright 2015 by the editors. All rights reserved.",
+)
+KEPT_OTHER = (
+    "She renewed her driving licence before the long trip to the coast.",
+    "The fishing license costs ten dollars a year.",
+    "Permission to enter the building was refused.",
+    "The public was free to use the library.",
+    "Tables can be reserved by phone.",
+    "The taxi company had its license taken away by the city.",
+    "The terms of the peace were written under the eyes of the general.",
+    "A copy of the letter was distributed to all members.",
+    "The new version of the play was released in the spring.",
+    "Der Arzt verlor nach dem Prozess seine Lizenz.",
 )
 
 # Paragraphs of the corpus with one of these may be notices, and are no examples of ordinary text.
@@ -92,6 +151,8 @@ CUES = ("licen", "permission", "redistribut", "mozilla", "copyright", "gpl", "cc
 SAMPLE_PARAGRAPHS = 2000
 SAMPLE_DOCUMENTS = 400
 SIMILARITY = 0.7
+# Below this probability a family is not named.
+CERTAIN = 0.5
 # A paragraph of fewer words and pairs counts as this many: a single common word is no notice.
 LEAST_TERMS = 3
 
@@ -125,31 +186,53 @@ def has_cue(text: Column) -> Column:
 
 
 class LicenseModel:
-    """The fitted vocabulary and weights, the families in order, and the level of certainty needed."""
+    """The fitted vocabulary and weights, the families in order, and how likely a notice must be."""
 
     def __init__(self, vocabulary: CountVectorizerModel, weights: LogisticRegressionModel,
                  families: list[str]):
-        self.vocabulary, self.weights, self.families, self.certain = vocabulary, weights, families, 0.5
+        self.vocabulary, self.weights, self.families, self.level = vocabulary, weights, families, 0.5
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``family`` and ``probability`` to ``rows`` with column ``terms``."""
+        """Add the likeliest ``family``, its ``probability`` and that of any ``notice`` to ``rows`` with ``terms``."""
         scored = self.weights.transform(self.vocabulary.transform(rows))
         names = F.array(*map(F.lit, self.families))
-        best = F.array_max(F.transform(vector_to_array("probability"), lambda p, i: F.struct(
-            p.alias("probability"), F.element_at(names, i + 1).alias("family"))))
+        shares = vector_to_array("probability")
+        none = self.families.index(NONE)
+        best = F.array_max(F.transform(shares, lambda p, i: F.struct(
+            F.when(i != none, p).otherwise(0.0).alias("probability"), F.element_at(names, i + 1).alias("family"))))
         # Exploded, so that later filters don't compute it once more.
-        return scored.select(*rows.columns, F.explode(F.array(best)).alias("best")).select(*rows.columns, "best.*")
+        return scored.select(*rows.columns, F.explode(F.array(F.struct(
+            best.alias("best"), (1 - shares[none]).alias("notice")))).alias("found")).select(
+            *rows.columns, "found.best.*", "found.notice")
+
+
+def best_level(notices: list[float], *ordinary: list[float]) -> float:
+    """The level from which on values count as notices with the fewest errors.
+
+    The shares of errors in each list are added up.  Of equally good levels, it
+    is the middle of the widest gap.
+    """
+    notices, *ordinary = map(sorted, (notices, *ordinary))
+    values = sorted({0.0, 1.0}.union(notices, *ordinary))
+
+    def errors(level: float) -> float:
+        return bisect_left(notices, level) / max(1, len(notices)) + sum(
+            1 - bisect_left(some, level) / len(some) for some in ordinary if some)
+
+    gaps = [(errors((a + b) / 2), a - b, (a + b) / 2) for a, b in zip(values, values[1:], strict=False)]
+    return min(gaps)[2]
 
 
 def fit_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenseModel:
-    """Fit on the templates, on ordinary sentences and on a bounded sample of the corpus's paragraphs.
+    """Fit on known notices, on ordinary sentences and on a bounded sample of the corpus's paragraphs.
 
-    Each template also counts with any one word left out and with its first
+    Each notice also counts with any one word left out and with its first
     words alone, so that altered and shortened notices are known too.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    known = _constant_rows(spark, [*TEMPLATES, *((NONE, t) for t in OTHER)])
+    known = _constant_rows(spark, [
+        *TEMPLATES, *((UNKNOWN, t) for t in UNLISTED), *((NONE, t) for t in OTHER)])
     words = known.select("family", "text", F.split("text", " ").alias("words"))
     spots = F.sequence(F.lit(1), F.size("words"))
     without = F.concat_ws(" ", F.expr("slice(words, 1, i - 1)"), F.expr("slice(words, i + 1, size(words))"))
@@ -157,12 +240,16 @@ def fit_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shortened = words.where(F.size("words") > 7).select(
         "family", F.concat_ws(" ", F.expr("slice(words, 1, 2 * size(words) div 3)")).alias("text"))
     total = docs.count()
-    some = docs.where(spread(F.col(id_col)) < min(1.0, SAMPLE_DOCUMENTS / max(1, total)))
-    ordinary = paragraphs(some, id_col, text_col).where(~has_cue(F.col("text"))).select(
-        F.lit(NONE).alias("family"), "text").limit(SAMPLE_PARAGRAPHS)
-    families = sorted({f for f, _ in TEMPLATES} | {NONE})
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, total))
+    place = spread(F.col(id_col))
+
+    def ordinary(some: DataFrame) -> DataFrame:
+        return paragraphs(some, id_col, text_col).where(~has_cue(F.col("text"))).select(
+            F.lit(NONE).alias("family"), "text").limit(SAMPLE_PARAGRAPHS)
+
+    families = sorted({f for f, _ in TEMPLATES} | {UNKNOWN, NONE})
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    rows = known.union(altered).union(shortened).union(ordinary).select(
+    rows = known.union(altered).union(shortened).union(ordinary(docs.where(place < share / 2))).select(
         label.cast("double").alias("label"), terms(F.col("text")).alias("terms")).coalesce(2).checkpoint()
     # Words of ordinary paragraphs alone say nothing about licences.
     wording = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(
@@ -170,11 +257,13 @@ def fit_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     fitted = LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=0.001,
                                 maxIter=40).fit(wording.transform(rows))
     model = LicenseModel(wording, fitted, families)
-    # Of ordinary paragraphs that are taken for a licence, 99 in 100 are less sure than this.
-    mistaken = model.classify(rows).where(
-        (F.col("label") == families.index(NONE)) & (F.col("family") != NONE))
-    level = mistaken.agg(F.percentile("probability", F.lit(0.99))).first()[0]
-    model.certain = max(model.certain, level or 0.0)
+    kept = _constant_rows(spark, [*(("notice", t) for t in KEPT_NOTICES), *((NONE, t) for t in KEPT_OTHER)]).union(
+        ordinary(docs.where((place >= share / 2) & (place < share))).withColumn("family", F.lit("corpus")))
+    values: dict[str, list[float]] = {"notice": [], NONE: [], "corpus": []}
+    for kind, value in model.classify(kept.select(F.col("family").alias("kind"), terms(F.col("text")).alias("terms"))
+                                      ).select("kind", "notice").collect():
+        values[kind].append(value)
+    model.level = best_level(*values.values())
     return model
 
 
@@ -183,21 +272,27 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``paragraph`` counts the lines of the text from 0.  ``similarity`` is the
     share of words and word pairs that the paragraph and the closest template
-    of the family have in common, of the shorter of the two.  Null and empty
-    texts have no notices; repeated documents each have their rows.
+    of the family have in common, of the shorter of the two.  Notices that no
+    family confirms have family ``unknown``, with the ``probability`` of being a
+    notice at all.  Null and empty texts have no notices; repeated documents each
+    have their rows.
     """
     model = fit_licenses(docs, id_col, text_col)
     every = paragraphs(docs, id_col, text_col).withColumn("terms", terms(F.col("text")))
     named = model.classify(every.where(F.size("terms") > 0)).where(
-        (F.col("family") != NONE) & (F.col("probability") >= model.certain))
+        (F.col("notice") >= model.level) | (F.col("probability") >= CERTAIN))
     templates = F.array(*[F.struct(F.lit(f).alias("family"), terms(F.lit(t)).alias("terms"))
                           for f, t in TEMPLATES])
     shared = F.array_max(F.transform(
         F.filter(templates, lambda t: t["family"] == F.col("family")),
         lambda t: F.size(F.array_intersect(t["terms"], F.col("terms")))
         / F.least(F.size(t["terms"]), F.greatest(F.size("terms"), F.lit(LEAST_TERMS)))))
-    return named.withColumn("similarity", shared).where(F.col("similarity") >= SIMILARITY).select(
-        "id", "paragraph", "family", "probability", "similarity", "text")
+    confirmed = (F.col("similarity") >= SIMILARITY) & (F.col("probability") >= CERTAIN)
+    return named.withColumn("similarity", F.coalesce(shared, F.lit(0.0))).where(
+        confirmed | (F.col("notice") >= model.level)).select(
+        "id", "paragraph", F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"),
+        F.when(confirmed, F.col("probability")).otherwise(F.col("notice")).alias("probability"),
+        "similarity", "text")
 
 
 def license_job(spark: SparkSession, tables_dir: str) -> DataFrame:

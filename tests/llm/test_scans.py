@@ -121,3 +121,17 @@ def test_short_and_reserved_notices(spark):
     rows = [(i, text, "en", "a") for i, text in enumerate([*notices, *ordinary])]
     found = licenses.find_licenses(documents(spark, rows)).collect()
     assert {r.text: r.family for r in found} == notices
+
+
+def test_notices_of_other_licences_are_unknown(spark):
+    """Notices made up for the test, next to ordinary sentences with their words."""
+    notices = ["Licensed under the Open Software License 3.0.", "Released under the zlib license.",
+               "Use of this software is governed by the Example Software License Agreement."]
+    ordinary = ["The pub lost its licence in March.", "The dog license must be renewed every year."]
+    rows = [(i, text, "en", "a") for i, text in enumerate([*notices, *ordinary])]
+    found = licenses.find_licenses(documents(spark, rows)).collect()
+    assert {r.text: r.family for r in found} == dict.fromkeys(notices, "unknown")
+
+
+def test_level_has_the_fewest_errors():
+    assert licenses.best_level([0.9, 0.7, 0.1], [0.3, 0.2], []) == pytest.approx(0.5)
