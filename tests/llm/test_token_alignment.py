@@ -32,7 +32,7 @@ def whole_text_groups():
 
     def groups(text):
         tokens = a.encode(" " + text, add_special_tokens=False)
-        ids = b.encode(text)
+        ids_a, ids = tokens.ids, b.encode(text)
         pieces = [b.id_to_piece(i) for i in ids]
         parts_a = [bytes(byte_of[c] for c in t) for t in tokens.tokens]
         parts_b = [bytes([int(p[3:5], 16)]) if len(p) == 6 and p.startswith("<0x") else p.replace("▁", " ").encode()
@@ -43,7 +43,7 @@ def whole_text_groups():
         while i < len(parts_a) or j < len(parts_b):
             if ends[0] <= ends[1] and i < len(parts_a):
                 ends[0] += len(parts_a[i])
-                found[-1][0].append(tokens.ids[i])
+                found[-1][0].append(ids_a[i])
                 i += 1
             else:
                 ends[1] += len(parts_b[j])
