@@ -38,8 +38,10 @@ RANGE_BYTES = 1 << 16
 FAN = 16
 # Id pairs whose counts may be broadcast (about 64 bytes each); more are joined by shuffling.
 BROADCAST_PAIRS = 500_000
-# Words whose groups a task remembers.
-WORDS_KEPT = 1 << 20
+# Words whose groups a task remembers, about 1 KB each.
+WORDS_KEPT = 1 << 17
+# Texts whose groups are held at a time.
+_ROWS_AT_ONCE = 512
 
 # Both tokenizers end a token before a single space between visible characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -241,9 +243,11 @@ def _short_texts(rows: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, table = Aligner(*files), GroupTable()
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            columns = table.columns(aligner.groups(_CUT.split(t)) if t else None for t in texts)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), *columns], names)
+            for at in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch.slice(at, _ROWS_AT_ONCE)
+                texts = some.column("text").to_pylist()
+                columns = table.columns(aligner.groups(_CUT.split(t)) if t else None for t in texts)
+                yield pa.RecordBatch.from_arrays([some.column("row"), some.column("id"), *columns], names)
 
     names = ["row", "id", "n_a", "n_b", "n_groups", "groups", "pairs"]
     return rows.mapInArrow(run, f"row long, id {rows.schema['id'].dataType.simpleString()}, {_ALIGNED}")
