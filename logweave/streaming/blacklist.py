@@ -49,13 +49,16 @@ def blacklist_filter_job(
     out_dir: str | None = None,
     trigger: str | None = None,
 ) -> DataFrame:
-    """Filter the ad click stream batch by batch and return the passed lines."""
-    run = scratch_path(spark, "blacklist-filter")
+    """Filter the ad click stream batch by batch and return the passed lines.
+
+    Lines and checkpoint are kept in ``out_dir``: run again there, the job resumes.
+    """
+    out = out_dir or scratch_path(spark, "blacklist-filter")
     clicks = stream_table(spark, tables_dir, "ad_events")
-    passed = Changelog(out_dir or f"{run}/passed", clicks.schema)
+    passed = Changelog(f"{out}/passed", clicks.schema)
     passed.initialize(spark)
     sink = BlockedClickFilter(lambda: read_table(spark, tables_dir, "block_list"), passed)
-    start(clicks.writeStream.foreachBatch(sink), f"{run}/checkpoint", trigger).awaitTermination()
+    start(clicks.writeStream.foreachBatch(sink), f"{out}/checkpoint", trigger).awaitTermination()
     return passed.read(spark).drop("batch_id")
 
 

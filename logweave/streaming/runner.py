@@ -160,10 +160,82 @@ def print_rows(rows: DataFrame, batch_id: int) -> None:
     rows.show(truncate=False)
 
 
+class BatchTables:
+    """A table per micro-batch, merged in tiers so that few folders hold any number of batches.
+
+    Batch n is written to ``<path>/batch_id=<n>/``.  Whenever ``FAN`` batches are
+    complete, ``merge`` makes one table of them, and of ``FAN`` such tables one of
+    the next tier; ``merge`` must give the same whether rows are merged at once or
+    step by step.  Readers name the folders they need and never list all.
+
+    A tier is merged before the first batch after it is written, from batches that
+    no longer change.  A job stopped meanwhile merges again when that batch is
+    retried, and readers never see half a table.  Folders are never removed, as a
+    reader may still use them.
+    """
+
+    FAN = 8
+
+    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame]):
+        self.path, self.merge = path.rstrip("/"), merge
+
+    def folder(self, first: int, size: int = 1) -> str:
+        return f"{self.path}/batch_id={first}" if size == 1 else f"{self.path}/_merged/{first}-{first + size - 1}"
+
+    def folders(self, upto: int) -> list[str]:
+        """The fewest folders that hold all batches up to ``upto``."""
+        found, first = [self.folder(-1)], 0
+        while first < upto:
+            size = 1
+            while first + size * self.FAN <= upto and first % (size * self.FAN) == 0:
+                size *= self.FAN
+            found.append(self.folder(first, size))
+            first += size
+        return found if upto < 0 else [*found, self.folder(upto)]
+
+    def initialize(self, empty: DataFrame) -> None:
+        """Write an empty batch ``-1``, so that there is a table before any batch."""
+        self.schema = empty.schema
+        empty.write.mode("overwrite").parquet(self.folder(-1))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch; a retried one replaces its own rows."""
+        spark, size = rows.sparkSession, self.FAN
+        while batch_id and batch_id % size == 0:
+            first, step = batch_id - size, size // self.FAN
+            if not _complete(spark, self.folder(first, size)):
+                parts = [self.folder(first + n * step, step) for n in range(self.FAN)]
+                merged = self.merge(spark.read.schema(rows.schema).parquet(*parts))
+                merged.write.mode("overwrite").parquet(self.folder(first, size))
+            size *= self.FAN
+        rows.write.mode("overwrite").parquet(self.folder(batch_id))
+
+    def newest(self, spark: SparkSession) -> int:
+        """The last batch that is complete, -1 if none is; batches are numbered without gaps."""
+        step = 1
+        while _complete(spark, self.folder(step - 1)):
+            step *= 2
+        low, high = step // 2 - 1, step - 1
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if _complete(spark, self.folder(middle)) else (low, middle)
+        return low
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The rows of all batches up to ``upto``, by default the newest, not merged with each other."""
+        upto = self.newest(spark) if upto is None else upto
+        return spark.read.schema(spark.read.parquet(self.folder(-1)).schema).parquet(*self.folders(upto))
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 class WindowSums:
     """Sums per window and key over a stream, kept as the sums of each micro-batch.
 
-    A batch is summed on its own and written to ``<path>/batch_id=<n>/``;
+    A batch is summed on its own and written to :class:`BatchTables` in ``path``;
     reading adds the batches up.  Sums don't depend on the order of rows, so
     late files and rows count like any others, and no state or watermark is
     needed.  A retried batch replaces its own rows.
@@ -179,40 +251,40 @@ class WindowSums:
                  merge: dict[str, Callable[[str], Column]] | None = None,
                  finish: Callable[[DataFrame], DataFrame] | None = None,
                  reach: timedelta = timedelta(0), deliver: Deliver | None = None):
-        self.path, self.summarize = path.rstrip("/"), summarize
+        self.batches, self.summarize = BatchTables(path, self._tier), summarize
         self.keys = ["window_start", "window_end", *keys]
         self.merge, self.finish = merge or {}, finish or (lambda sums: sums)
         self.reach, self.deliver = reach, deliver
-        self.schema: StructType | None = None
 
     def initialize(self, stream: DataFrame) -> None:
-        """Write an empty batch ``-1`` so the folder is readable before any batch."""
-        empty = self.summarize(stream.sparkSession.createDataFrame([], stream.schema))
-        self.schema = empty.schema
-        empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+        """Make the folder readable before any batch."""
+        self.batches.initialize(self.summarize(stream.sparkSession.createDataFrame([], stream.schema)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, f"{self.path}/batch_id={batch_id}"
-        self.summarize(batch).write.mode("overwrite").parquet(folder)
+        spark = batch.sparkSession
+        self.batches.write(self.summarize(batch), batch_id)
         if self.deliver:
-            first, last = spark.read.schema(self.schema).parquet(folder).agg(
-                F.min("window_start"), F.max("window_start")).first()
+            own = spark.read.schema(self.batches.schema).parquet(self.batches.folder(batch_id))
+            first, last = own.agg(F.min("window_start"), F.max("window_start")).first()
             if first is not None:
                 start = F.col("window_start")
-                near = self.sums(spark, start.between(first - self.reach, last + self.reach))
+                rows = self.batches.read(spark, batch_id)
+                near = self._added(rows.where(start.between(first - self.reach, last + self.reach)))
                 self.deliver(self.finish(near).where(start.between(first - self.reach, last)), batch_id)
 
-    def sums(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(self.path)
-        rows = rows if where is None else rows.where(where)
+    def _added(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[
             self.merge[c](c).alias(c) if c in self.merge else F.sum(c).cast("long").alias(c)
-            for c in self.schema.names if c not in self.keys
-        ]).select(*self.schema.names)
+            for c in rows.columns if c not in self.keys
+        ]).select(*rows.columns)
+
+    def _tier(self, rows: DataFrame) -> DataFrame:
+        # Sorted, so that a batch reads the row groups of its own windows only.
+        return self._added(rows).sortWithinPartitions("window_start")
 
     def results(self, spark: SparkSession) -> DataFrame:
         """The results of all batches so far; also readable while the stream runs."""
-        return self.finish(self.sums(spark))
+        return self.finish(self._added(self.batches.read(spark)))
 
 
 def run_sums(

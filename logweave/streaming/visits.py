@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.session import scratch_path
+from logweave.sources.logs import parse_feed_records
 from logweave.sources.tables import stream_table
-from logweave.streaming.feed import VALID_FEED_RECORDS_SQL, RecordKeys, once_per_record, valid_records
-from logweave.streaming.runner import start
+from logweave.streaming.feed import VALID_FEED_RECORDS_SQL, RecordKeys, once_per_record
+from logweave.streaming.runner import BatchTables, start
 
 PAUSE = timedelta(minutes=30)
 
@@ -57,19 +58,18 @@ def view_stretches(records: DataFrame) -> DataFrame:
 
 
 class Visits:
-    """The visits of a stream, kept in ``path`` as the stretches of each micro-batch."""
+    """The visits of a stream, kept in ``path`` as the stretches of its micro-batches."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.batches = BatchTables(path, join_stretches)
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         """Add a batch of topic records; a retried batch replaces its own stretches."""
-        view_stretches(records).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self.batches.write(view_stretches(records), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per visit so far, open ones included; readable after every batch."""
-        stretches = spark.read.schema(STRETCH_SCHEMA).parquet(self.path)
-        return join_stretches(stretches).select(
+        return join_stretches(self.batches.read(spark)).select(
             "userid", F.col("first.broker_ts").alias("visit_start"), F.col("last.broker_ts").alias("visit_end"),
             "views", F.size("page_ids").cast("long").alias("pages"),
             F.col("first.pageid").alias("entry_page"), F.col("last.pageid").alias("exit_page"))
@@ -85,9 +85,9 @@ def visit_sessions_job(
     """
     out = out_dir or scratch_path(spark, "visits")
     visits = Visits(f"{out}/visits")
-    records = valid_records(stream_table(spark, tables_dir, "news_feed"))
-    spark.createDataFrame([], STRETCH_SCHEMA).write.mode("overwrite").parquet(f"{visits.path}/batch_id=-1")
-    sink = once_per_record(RecordKeys(f"{out}/keys"), visits.write_batch)
+    records = parse_feed_records(stream_table(spark, tables_dir, "news_feed"))
+    visits.batches.initialize(spark.createDataFrame([], STRETCH_SCHEMA))
+    sink = once_per_record(RecordKeys(f"{out}/keys"), lambda rows, n: visits.write_batch(rows.where("valid"), n))
     start(records.writeStream.foreachBatch(sink), f"{out}/checkpoint", trigger).awaitTermination()
     return visits.read(spark)
 
