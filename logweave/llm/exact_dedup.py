@@ -38,8 +38,8 @@ class DigestIndex:
 
     Columns: ``digest``, ``keep_id`` (the document that stays), ``group_size``
     (how many documents had the text in the batch that brought it) and
-    ``batch``.  The table ``name`` is made by the first batch, with its files
-    in ``path``, and can be added to by later sessions.
+    ``batch``.  The table ``name``, with its files in ``path``, is made when it is
+    first used and can be added to by later sessions.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = BUCKETS):
@@ -49,25 +49,29 @@ class DigestIndex:
         """The index as plain files: joins with it may then split texts with very many copies."""
         return self.spark.read.schema(self.spark.table(self.name).schema).parquet(self.path)
 
-    def add(self, digests: DataFrame) -> str:
+    def add(self, digests: DataFrame, batch: str | None = None) -> str:
         """Append the texts of ``digests`` (``id``, ``digest``) that are new; returns the batch's name.
 
         Of equal new texts the largest id stays; a null id stays only where no other has the text.
+        A job that may be retried names its ``batch``: added again, the batch keeps the
+        texts it brought before, and only what is missing is appended.
         """
-        batch = uuid.uuid4().hex
+        batch = batch or uuid.uuid4().hex
         texts = digests.groupBy("digest").agg(
-            F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        if self.spark.catalog.tableExists(self.name):
-            known = self.spark.table(self.name).select("digest").hint("merge")
-            texts = texts.join(known, "digest", "left_anti")
+            F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).withColumn("batch", F.lit(batch))
+        if not self.spark.catalog.tableExists(self.name):
+            self._append(self.spark.createDataFrame([], texts.schema))
+        known = self.spark.table(self.name).select("digest").hint("merge")
+        self._append(texts.join(known, "digest", "left_anti"))
+        return batch
+
+    def _append(self, texts: DataFrame) -> None:
         # Dealt by bucket, each bucket gets one file, however many partitions there are.
         (
-            texts.withColumn("batch", F.lit(batch))
-            .repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets)))
+            texts.repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets)))
             .write.bucketBy(self.buckets, "digest").sortBy("digest").mode("append")
             .option("path", self.path).saveAsTable(self.name, format="parquet")
         )
-        return batch
 
 
 def temporary_index(spark: SparkSession) -> DigestIndex:
@@ -77,12 +81,14 @@ def temporary_index(spark: SparkSession) -> DigestIndex:
 
 
 def mark_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", batch: str | None = None) -> DataFrame:
     """Add ``docs`` to ``index``; ``(id, digest, keep_id, group_size, kept)`` for every row.
 
     ``kept`` is true for one row of each text that the index did not have.
     Of repeated rows with the id that stays, one is kept.  ``keep_id`` is the
-    document that stays, from an earlier batch if that had the text.
+    document that stays, from an earlier batch if that had the text.  Where the
+    result may be lost before it is written, name the ``batch``: marked again under
+    that name, the same documents are kept.
     """
     checkpoint_dir(docs.sparkSession)
     repeats = Window.partitionBy("id", "digest").orderBy("id")
@@ -90,7 +96,7 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
         docs.select(F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest"))
         .withColumn("first", F.row_number().over(repeats) == 1).checkpoint()
     )
-    batch = index.add(digests.select("id", "digest"))
+    batch = index.add(digests.select("id", "digest"), batch)
     return digests.join(index.rows(), "digest").select(
         "id", "digest", "keep_id", "group_size",
         (F.col("first") & (F.col("batch") == batch) & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
@@ -98,9 +104,9 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
 
 
 def drop_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", batch: str | None = None) -> DataFrame:
     """The rows of ``docs`` that :func:`mark_duplicates` keeps, all columns unchanged."""
-    stay = mark_duplicates(docs, index, id_col, text_col).where("kept").select("id", "digest")
+    stay = mark_duplicates(docs, index, id_col, text_col, batch).where("kept").select("id", "digest")
     # The row travels as one column, whatever its columns are called.
     rows = docs.select(F.struct("*").alias("row"), digest(F.col(text_col)).alias("text_digest"))
     found = rows.join(stay, (F.col("text_digest") == F.col("digest"))

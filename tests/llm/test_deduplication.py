@@ -122,3 +122,15 @@ def test_index_remembers_earlier_batches(spark):
     marked = {r.id: (r.keep_id, r.kept) for r in exact_dedup.mark_duplicates(later, again).collect()}
     assert marked == {9: (1, False), 10: (10, True)}
     assert again.rows().count() == 3
+
+
+def test_a_retried_batch_keeps_its_documents(spark):
+    index = exact_dedup.DigestIndex(spark, "digests_retry", scratch_path(spark, "digests-retry"), buckets=4)
+    docs = documents(spark, [(1, "a b", "en", "s"), (2, "A b", "en", "s"), (3, "c", "en", "s")])
+    # The index was written, the documents were not.
+    exact_dedup.drop_duplicates(docs.where("doc_id < 3"), index, batch="monday")
+    for _ in range(2):
+        kept = exact_dedup.drop_duplicates(docs, index, batch="monday")
+        assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+    assert exact_dedup.drop_duplicates(docs, index, batch="tuesday").count() == 0
+    assert index.rows().count() == 2
