@@ -14,6 +14,13 @@ def _known_views(access: DataFrame) -> DataFrame:
     return access.where((F.col("action") == "view") & F.col("userid").isNotNull())
 
 
+def _user_days(access: DataFrame) -> DataFrame:
+    """The days on which each known user viewed pages; rows without a proper date are skipped."""
+    dated = _known_views(access).where(
+        F.col("a_date").rlike(_DATE) & F.try_to_date("a_date", "yyyy-MM-dd").isNotNull())
+    return dated.select("userid", "a_date").distinct()
+
+
 def page_referral_paths(access: DataFrame) -> DataFrame:
     """Per day, the page that known users most often view next after each page.
 
@@ -38,9 +45,7 @@ def visitor_retention(access: DataFrame) -> DataFrame:
     One row per first day and each log day from then on, also where nobody came
     back.  Rows whose ``a_date`` is not a date are skipped.
     """
-    dated = _known_views(access).where(
-        F.col("a_date").rlike(_DATE) & F.try_to_date("a_date", "yyyy-MM-dd").isNotNull())
-    days = dated.select("userid", "a_date").distinct()
+    days = _user_days(access)
     first = days.withColumn("first_date", F.min("a_date").over(Window.partitionBy("userid")))
     seen = first.groupBy("first_date", "a_date").agg(F.count(F.lit(1)).alias("returned_users"))
     cohorts = seen.where(F.col("first_date") == F.col("a_date")).select(
@@ -54,6 +59,38 @@ def visitor_retention(access: DataFrame) -> DataFrame:
         returned.alias("returned_users"), (returned / F.col("cohort_users")).alias("retention"))
 
 
+def active_users(access: DataFrame) -> DataFrame:
+    """Known users active on each log day, in the 7 and in the 30 days up to it.
+
+    A user counts from each active day until the span has passed or the next
+    active day takes over, so each visit day gives one arrival and one leave per
+    span, however long the span is.  Adding these up by day gives the users.
+    """
+    order = Window.partitionBy("userid").orderBy("day")
+    days = _user_days(access).select("userid", F.to_date("a_date").alias("day"))
+    days = days.withColumn("next", F.lead("day").over(order))
+
+    def change(day, daily: int, weekly: int, monthly: int):
+        return F.struct(day.alias("day"), *[F.lit(n).cast("long").alias(c) for c, n in (
+            ("daily", daily), ("weekly", weekly), ("monthly", monthly))])
+
+    changes = days.select(F.inline(F.array(
+        change(F.col("day"), 1, 1, 1),
+        change(F.least("next", F.date_add("day", 7)), 0, -1, 0),
+        change(F.least("next", F.date_add("day", 30)), 0, 0, -1))))
+    by_day = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("daily", "weekly", "monthly")])
+    # One row per calendar day is left.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return by_day.select(
+        F.date_format("day", "yyyy-MM-dd").alias("a_date"), F.col("daily").alias("daily_users"),
+        F.sum("weekly").over(so_far).alias("weekly_users"), F.sum("monthly").over(so_far).alias("monthly_users"),
+    ).where("daily_users > 0")
+
+
+def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return active_users(read_table(spark, tables_dir, "news_access"))
+
+
 def page_referral_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_referral_paths(read_table(spark, tables_dir, "news_access"))
 
@@ -96,3 +133,16 @@ LEFT JOIN (SELECT first_date, a_date, userid FROM days JOIN firsts USING (userid
   ON f.first_date = c.first_date AND f.a_date = d.a_date
 GROUP BY c.first_date, d.a_date, cohort_users
 """
+
+ACTIVE_USERS_SQL = """
+WITH days AS (
+  SELECT DISTINCT userid, a_date, CAST(a_date AS DATE) AS day FROM news_access
+  WHERE action = 'view' AND userid IS NOT NULL AND TRY_CAST(a_date AS DATE) IS NOT NULL
+    AND regexp_full_match(a_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT d.a_date, count(DISTINCT u.userid) FILTER (u.day = d.day) AS daily_users,
+       count(DISTINCT u.userid) FILTER (u.day > d.day - 7) AS weekly_users,
+       count(DISTINCT u.userid) AS monthly_users
+FROM (SELECT DISTINCT a_date, day FROM days) AS d JOIN days AS u ON u.day BETWEEN d.day - 29 AND d.day
+GROUP BY d.a_date
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.plans import news
+from logweave.plans import news, visitors
 from tests.conftest import assert_same_rows, duckdb_rows
 
 ORACLE_CASES = [
@@ -115,3 +115,13 @@ def test_offline_report_writes_five_reports(spark, sf0001):
     report = news.news_offline_report_job(spark, sf0001)
     metrics = {r.metric for r in report.select("metric").distinct().collect()}
     assert metrics == {"page_pv", "page_uv", "register_rate", "bounce_rate", "section_pv"}
+
+
+def test_active_users_over_gaps_in_the_log(spark):
+    # Visits made up for the test, with days missing from the log.
+    seen = [("2026-01-01", 1), ("2026-01-01", 1), ("2026-01-01", 2), ("2026-01-07", 1), ("2026-01-08", 3),
+            ("2026-01-30", 3), ("2026-01-31", 3), ("2026-02-30", 4), ("2026-1-1", 4), (None, 4), ("2026-01-01", None)]
+    access = spark.createDataFrame([(d, 0, u, 1, None, "view") for d, u in seen], ACCESS_SCHEMA)
+    assert sorted(map(tuple, visitors.active_users(access).collect())) == [
+        ("2026-01-01", 2, 2, 2), ("2026-01-07", 1, 2, 2), ("2026-01-08", 1, 2, 3), ("2026-01-30", 1, 1, 3),
+        ("2026-01-31", 1, 1, 2)]
