@@ -12,6 +12,9 @@ from logweave.sources.tables import read_table
 
 _DAY_US, _HOUR_US = 86_400_000_000, 3_600_000_000
 
+# Products of one user that are paired within one task.
+PART_SIZE = 500
+
 
 def _followed(rows: DataFrame, events: DataFrame, key: str, span_us: int) -> DataFrame:
     """The ``rows`` with an event of the same ``key`` from their ``at`` to ``span_us`` later.
@@ -89,6 +92,24 @@ def user_activity_profile(search_log: DataFrame, ad_events: DataFrame, product_e
         F.least("first", "from").alias("first_seen"), F.greatest("last", "to").alias("last_seen"))
 
 
+def shared_user_pairs(clicks: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """``(product, other, shared_users)`` for all products that share users, ``product`` < ``other``.
+
+    ``clicks`` has each ``(user_name, product)`` once.  The products of a user with
+    more than ``part_size`` are dealt into parts, and each pair of parts is joined
+    on its own, so that a very busy user is spread over tasks.
+    """
+    busy = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_size)
+    dealt = clicks.join(busy, "user_name", "left").select(
+        "user_name", "product", F.coalesce(F.ceil(F.col("n") / part_size), F.lit(1)).alias("parts"))
+    own = F.pmod(F.xxhash64("product"), F.col("parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    rows = dealt.select("user_name", "product", own.alias("row"), every.alias("column"))
+    columns = dealt.select("user_name", F.col("product").alias("other"), own.alias("column"), every.alias("row"))
+    return rows.join(columns, ["user_name", "row", "column"]).where(F.col("product") < F.col("other")).groupBy(
+        "product", "other").agg(F.count(F.lit(1)).alias("shared_users"))
+
+
 def related_products(product_events: DataFrame, most: int = 3) -> DataFrame:
     """For each product, the ``most`` others that most of its users also clicked.
 
@@ -97,9 +118,7 @@ def related_products(product_events: DataFrame, most: int = 3) -> DataFrame:
     """
     clicks = parse_product_clicks(product_events).where(
         (F.col("user_name") != "") & (F.col("product") != "")).select("user_name", "product").distinct()
-    others = clicks.withColumnRenamed("product", "other")
-    pairs = clicks.join(others, "user_name").where(F.col("product") < F.col("other")).groupBy(
-        "product", "other").agg(F.count(F.lit(1)).alias("shared_users"))
+    pairs = shared_user_pairs(clicks)
     both = pairs.select("shared_users", F.explode(F.array(
         F.struct("product", F.col("other").alias("related_product")),
         F.struct(F.col("other").alias("product"), F.col("product").alias("related_product")),
