@@ -232,11 +232,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, that of the smallest id.
 
-    Rows without an id can't be told apart by it and are all kept.
+    Rows are told apart by id and text, so of two texts under one id only the near
+    copy goes.  Rows without an id are all kept.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col))
-    return docs.join(dropped.distinct(), id_col, "left_anti").select(*docs.columns)
+    key = F.struct(F.isnull(id_col).alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    dropped = groups.where(F.col("id") != F.col("component")).select("id.id", "id.digest").distinct()
+    same = (docs[id_col] == dropped["id"]) & (F.xxhash64(docs[text_col]) == dropped["digest"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

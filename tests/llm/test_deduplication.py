@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import functions as F
 
 from logweave.llm import exact_dedup, simhash
 from logweave.llm.components import connected_components
@@ -89,6 +90,18 @@ def test_near_duplicates_of_odd_rows(spark, odd_rows):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_loses_its_near_copy_only(spark):
+    rows = [(1, "one two three four"), (5, "another text of its own"), (5, "One two three four"), (None, "one two three four"),
+            (6, None), (5, ""), (5, "another text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "doc_id", "text", *[F.lit(0).alias(c) for c in ("id", "digest", "key", "component")])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect()), key=str) == sorted([
+        (1, "one two three four"), (5, "another text of its own"), (5, "another text of its own"),
+        (0, "one two three four"), (5, "")], key=str)
+
+
 def test_exact_duplicates_equal_hash_groups(spark, corpus):
     docs = pd.read_parquet(f"{corpus}/documents.parquet")
     digests = [hashlib.sha256(re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode()).hexdigest()
