@@ -16,10 +16,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +36,8 @@ RANGE_BYTES = 1 << 16
 FAN = 16
 # Id pairs whose counts may be broadcast (about 64 bytes each); more are joined by shuffling.
 BROADCAST_PAIRS = 500_000
-# Words whose groups a task remembers, about 1 KB each.
-WORDS_KEPT = 1 << 17
 # Texts whose groups are held at a time.
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 128
 
 # Both tokenizers end a token before a single space between visible characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -116,70 +112,95 @@ def closed_groups(fragment: Fragment) -> list[str]:
     return [] if fragment.groups is None else [fragment.head, *fragment.groups]
 
 
+class Groups(NamedTuple):
+    """The groups of a text: ids of A and B, the number of each one's group, and all as text."""
+
+    a: np.ndarray
+    b: np.ndarray
+    of_a: np.ndarray
+    of_b: np.ndarray
+    text: str
+
+
+def read_groups(groups: list[str]) -> Groups:
+    """The groups of a text from their written form."""
+    sides = [[*side] for side in zip(*(g.split("|") for g in groups), strict=True)]
+    ids = [np.array(",".join(side).split(","), np.int64) for side in sides]
+    numbers = [np.repeat(np.arange(len(side)), [ids.count(",") + 1 for ids in side]) for side in sides]
+    return Groups(*ids, *numbers, ";".join(groups))
+
+
+def count_links(found: Groups) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked id pair, A's id in the upper 32 bits, and how many token pairs it links."""
+    # Equal ids of a group are counted first, so that runs of one token stay small.
+    (a, times_a), (b, times_b) = (np.unique(of << 32 | ids, return_counts=True)
+                                  for of, ids in ((found.of_a, found.a), (found.of_b, found.b)))
+    first, end = (np.searchsorted(b >> 32, a >> 32, side) for side in ("left", "right"))
+    partners = end - first
+    left = np.repeat(np.arange(len(a)), partners)
+    right = np.arange(len(left)) + np.repeat(first - np.cumsum(partners) + partners, partners)
+    pairs, at = np.unique(a[left] << 32 | b[right] & 0xFFFFFFFF, return_inverse=True)
+    times = np.zeros(len(pairs), np.int64)
+    np.add.at(times, at, times_a[left] * times_b[right])
+    return pairs, times
+
+
 class Aligner:
-    """The groups of words; None where the bytes of A's or B's tokens differ from the word's."""
+    """The groups of texts; None where the bytes of A's or B's tokens differ from the text's."""
 
     def __init__(self, byte_level_file: bytes, piece_file: bytes):
         self.tokenizers = byte_level_tokens(byte_level_file), piece_tokens(piece_file)
         self.sizes = [np.array([*map(len, t.parts)]) for t in self.tokenizers]
-        self.known: dict[str, tuple[str, ...] | None] = {}
-
-    def cut(self, words: list[str], after: int = 0, upto: int | None = None) -> tuple[list[str], np.ndarray] | None:
-        """The groups of all words, each after a space, in one row, and the byte where each group ends.
-
-        Only tokens that end after byte ``after`` and not beyond ``upto`` are taken.
-        The last group is open: it has the tokens after the last shared end, mostly none.
-        """
-        texts = [f" {word}" for word in words]
-        encoded = [[*chain.from_iterable(t.encode(some))]
-                   for t, some in zip(self.tokenizers, (texts, words), strict=True)]
-        own = "".join(texts).encode()
-        if any(b"".join([t.parts[i] for i in ids]) != own for t, ids in zip(self.tokenizers, encoded, strict=True)):
+        # Each id as text with what follows it: another id of its group, or the end of its side.
+        self.written = [f"{i}{after}" for t, end in zip(self.tokenizers, "|;", strict=True)
+                        for i in range(len(t.parts)) for after in (",", end)]
+
+    def tokens(self, text: str) -> tuple[list[np.ndarray], list[np.ndarray]] | None:
+        """The ids of A and B for a space and ``text``, and the bytes where they end."""
+        own = f" {text}"
+        ids = [t.encode([some])[0] for t, some in zip(self.tokenizers, (own, text), strict=True)]
+        if any(b"".join(map(t.parts.__getitem__, some)) != own.encode()
+               for t, some in zip(self.tokenizers, ids, strict=True)):
             return None
-        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, encoded, strict=True)]
-        upto = len(own) if upto is None else upto
+        ids = [np.array(some, np.int64) for some in ids]
+        return ids, [np.cumsum(size[some]) for size, some in zip(self.sizes, ids, strict=True)]
+
+    def write(self, a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> str:
+        """Closed groups as text."""
+        last = [np.append(of[1:] != of[:-1], True) for of in (of_a, of_b)]
+        codes = np.concatenate([2 * a + last[0], 2 * (b + len(self.sizes[0])) + last[1]])
+        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+        return "".join(map(self.written.__getitem__, codes[order].tolist()))[:-1]
+
+    def groups(self, text: str) -> Groups | None:
+        """The groups of a whole text."""
+        found = self.tokens(text)
+        if found is None:
+            return None
+        ids, ends = found
         shared = np.intersect1d(*ends, assume_unique=True)
-        edges = np.concatenate([[after], shared[(shared > after) & (shared <= upto)], [upto]])
-        a, b = ([*map(str, ids)] for ids in encoded)
-        at = [np.searchsorted(e, edges, "right").tolist() for e in ends]
-        groups = [f"{','.join(a[i:j])}|{','.join(b[k:m])}"
-                  for i, j, k, m in zip(at[0], at[0][1:], at[1], at[1][1:], strict=False)]
-        return groups, edges[1:]
-
-    def groups(self, words: list[str]) -> list[str] | None:
-        """The groups of a text that consists of ``words``."""
-        new = [word for word in set(words) if word not in self.known]
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known, new = {}, [*set(words)]
-        if new and (found := self.cut(new)):
-            groups, ends = found
-            at = np.searchsorted(ends[:-1], np.cumsum([len(word.encode()) + 1 for word in new]), "right").tolist()
-            self.known |= {word: tuple(groups[i:j]) for word, i, j in zip(new, [0, *at], at, strict=False)}
-        elif new:
-            one_by_one = ((word, self.cut([word])) for word in new)
-            self.known |= {word: found and tuple(found[0][:-1]) for word, found in one_by_one}
-        found = [*map(self.known.__getitem__, words)]
-        return None if None in found else [*chain.from_iterable(found)]
-
-    def fragment(self, word: str, after: int = 0, upto: int | None = None) -> Fragment | None:
-        """The tokens of a space and ``word`` that end after byte ``after`` and not beyond ``upto``."""
-        found = self.cut([word], after, upto)
+        own = *ids, *(np.searchsorted(shared, e) for e in ends)
+        return Groups(*own, self.write(*own))
+
+    def fragment(self, words: str, skip: int = 0, over: int = 0) -> Fragment | None:
+        """The fragment of a range that starts ``skip`` bytes into a space and ``words`` and ends
+        ``over`` bytes before their end."""
+        found = self.tokens(words)
         if found is None:
             return None
-        head, *groups = found[0]
-        return Fragment(head, tuple(groups[:-1]), groups[-1]) if groups else Fragment(head)
-
-    def range_fragment(self, words: list[str], skip: int, over: int) -> Fragment | None:
-        """The fragment of a range that starts ``skip`` bytes into the first word and ends ``over``
-        bytes before the end of the last."""
-        ends = [len(word.encode()) + 1 for word in (words[0], words[-1])]
-        if len(words) == 1:
-            return self.fragment(words[0], skip, ends[0] - over)
-        middle = self.groups(words[1:-1])
-        parts = [self.fragment(words[0], skip),
-                 None if middle is None else Fragment(middle[0], tuple(middle[1:])) if middle else Fragment(),
-                 self.fragment(words[-1], 0, ends[1] - over)]
-        return None if None in parts else reduce(join, parts)
+        inside = [(e > skip) & (e <= e[-1] - over) for e in found[1]]
+        ids, ends = ([some[i] for some, i in zip(side, inside, strict=True)] for side in found)
+        shared = np.intersect1d(*ends, assume_unique=True)
+        of = [np.searchsorted(shared, e) for e in ends]
+
+        def only(number: int) -> str:
+            return "|".join(",".join(map(str, i[o == number].tolist())) for i, o in zip(ids, of, strict=True))
+
+        if not len(shared):
+            return Fragment(only(0))
+        closed = [(o > 0) & (o < len(shared)) for o in of]
+        between = self.write(*(some[c] for side in (ids, of) for some, c in zip(side, closed, strict=True)))
+        return Fragment(only(0), tuple(between.split(";")) if between else (), only(len(shared)))
 
 
 def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
@@ -203,50 +224,28 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
 _ALIGNED = "n_a long, n_b long, n_groups long, groups string, pairs array<struct<pair:long,times:long>>"
 
 
-class GroupTable:
-    """Collects the groups of texts and gives them as Arrow columns with their links."""
-
-    def __init__(self):
-        self.known: dict[str, tuple[int, int, list[tuple[int, int]]]] = {}
-
-    def links(self, group: str) -> tuple[int, int, list[tuple[int, int]]]:
-        """Numbers of A and B tokens, and each id pair with its number of token pairs."""
-        if group not in self.known:
-            a, b = ([*map(int, side.split(","))] for side in group.split("|"))
-            if len(self.known) >= WORDS_KEPT:
-                self.known.clear()
-            self.known[group] = len(a), len(b), [
-                (x << 32 | y, m * n) for x, m in Counter(a).items() for y, n in Counter(b).items()]
-        return self.known[group]
-
-    def columns(self, texts: Iterable[list[str] | None]) -> list[pa.Array]:
-        sizes, joined, offsets, pairs, times = [], [], [0], [], []
-        for groups in texts:
-            n_a = n_b = 0
-            found: dict[int, int] = {}
-            for group, n in Counter(groups or []).items():
-                a, b, links = self.links(group)
-                n_a, n_b = n_a + n * a, n_b + n * b
-                for pair, m in links:
-                    found[pair] = found.get(pair, 0) + n * m
-            sizes.append((n_a, n_b, len(groups or [])))
-            joined.append(";".join(groups or []))
-            pairs.extend(found.keys())
-            times.extend(found.values())
-            offsets.append(len(pairs))
-        numbers = np.array(sizes, np.int64).reshape(-1, 3).T
-        links = pa.StructArray.from_arrays([pa.array(pairs, pa.int64()), pa.array(times, pa.int64())], ["pair", "times"])
-        return [*map(pa.array, numbers), pa.array(joined, pa.string()), pa.ListArray.from_arrays(offsets, links)]
+def _columns(texts: Iterable[Groups | None]) -> list[pa.Array]:
+    """The groups of texts as Arrow columns, with their links."""
+    sizes, written, offsets, links = [], [], [0], []
+    for found in texts:
+        sizes.append((len(found.a), len(found.b), int(found.of_a[-1]) + 1) if found else (0, 0, 0))
+        written.append(found.text if found else "")
+        if found:
+            links.append(count_links(found))
+        offsets.append(offsets[-1] + (len(links[-1][0]) if found else 0))
+    pairs, times = (np.concatenate(some) for some in zip(*links, strict=True)) if links else (np.zeros(0, np.int64),) * 2
+    numbers = np.array(sizes, np.int64).reshape(-1, 3).T
+    links = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
+    return [*map(pa.array, numbers), pa.array(written, pa.string()), pa.ListArray.from_arrays(offsets, links)]
 
 
 def _short_texts(rows: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, table = Aligner(*files), GroupTable()
+        aligner = Aligner(*files)
         for batch in batches:
             for at in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch.slice(at, _ROWS_AT_ONCE)
-                texts = some.column("text").to_pylist()
-                columns = table.columns(aligner.groups(_CUT.split(t)) if t else None for t in texts)
+                columns = _columns(aligner.groups(t) if t else None for t in some.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([some.column("row"), some.column("id"), *columns], names)
 
     names = ["row", "id", "n_a", "n_b", "n_groups", "groups", "pairs"]
@@ -272,7 +271,7 @@ def _long_texts(rows: DataFrame, files: tuple[bytes, bytes], range_bytes: int) -
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files)
         for batch in batches:
-            found = [aligner.range_fragment(_CUT.split(words), skip, over) for words, skip, over in zip(
+            found = [aligner.fragment(words, skip, over) for words, skip, over in zip(
                 *(batch.column(c).to_pylist() for c in ("words", "skip", "over")), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([f and f._asdict() for f in found], _FRAGMENT)],
@@ -290,9 +289,8 @@ def _long_texts(rows: DataFrame, files: tuple[bytes, bytes], range_bytes: int) -
                                              ["row", "id", "part", "fragment"])
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = GroupTable()
         for batch in batches:
-            columns = table.columns(f and [f["head"], *f["groups"]] for f in batch.column("fragment").to_pylist())
+            columns = _columns(f and read_groups([f["head"], *f["groups"]]) for f in batch.column("fragment").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns],
                                              ["row", "id", "n_a", "n_b", "n_groups", "groups", "pairs"])
 

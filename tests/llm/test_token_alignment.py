@@ -71,7 +71,7 @@ def test_ranges_of_any_size_join_to_the_groups_of_the_whole_text():
     aligner = Aligner(*(open(path, "rb").read() for path in FILES))
     plain = whole_text_groups()
     for n, text in enumerate(random_texts(400)):
-        parts = [aligner.range_fragment(token_alignment._CUT.split(words), skip, over)
+        parts = [aligner.fragment(words, skip, over)
                  for words, skip, over in byte_ranges(text, 1 + n % 37)]
         want = as_text(plain(text))
         if None in parts:
