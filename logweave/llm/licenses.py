@@ -245,7 +245,8 @@ def fit_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def ordinary(some: DataFrame) -> DataFrame:
         return paragraphs(some, id_col, text_col).where(~has_cue(F.col("text"))).select(
-            F.lit(NONE).alias("family"), "text").limit(SAMPLE_PARAGRAPHS)
+            F.lit(NONE).alias("family"), "text").orderBy(
+            F.xxhash64("id", "paragraph"), "text").limit(SAMPLE_PARAGRAPHS)
 
     families = sorted({f for f, _ in TEMPLATES} | {UNKNOWN, NONE})
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1

@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.sampling import sample_per_class, spread
+from logweave.session import checkpoint_dir
 from logweave.sources.tables import read_table
 
 # Labelled texts used per class; more labels than these are sampled by id.
 TRAINING_ROWS_PER_CLASS = 2500
 DICTIONARY_BYTES = 112_640
+# Pieces of text per class that train a dictionary, spread evenly over longer samples.
+TRAINING_PIECES = 16_384
 # Texts are compressed in pieces, so that the dictionary matters to all of a long text.
 PIECE_BYTES = 1024
 LEVEL = 3
@@ -34,12 +37,12 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary, or plain text as one where there is too little to train on."""
+def _dictionary(pieces: list[bytes]) -> bytes:
+    """A trained dictionary, or pieces from all over the text as one where there is too little to train on."""
     try:
-        return zstd.train_dictionary(DICTIONARY_BYTES, [p for t in texts for p in _pieces(t)]).as_bytes()
+        return zstd.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstd.ZstdError:
-        return b"".join(p for t in texts for p in _pieces(t)[:2])[:DICTIONARY_BYTES]
+        return b"".join(pieces[:: 1 + len(pieces) * PIECE_BYTES // DICTIONARY_BYTES])
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,17 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(w[0] / scale), float(w[1])
 
 
+def _training_pieces(rows: DataFrame) -> list[bytes]:
+    """About ``TRAINING_PIECES`` pieces of the texts at most, chosen by id and place."""
+    pieces = F.ceil(F.octet_length("text") / PIECE_BYTES)
+    total = rows.agg(F.sum(pieces)).first()[0] or 0
+    place = F.explode(F.sequence(F.lit(0), pieces.cast("int") - 1)).alias("place")
+    chosen = spread(F.concat_ws(" ", "id", "place")) < min(1.0, TRAINING_PIECES / max(1, total))
+    found = rows.where(pieces > 0).select("id", "text", place).where(chosen).select(
+        "id", "place", F.substring("text", F.col("place") * PIECE_BYTES + 1, F.lit(PIECE_BYTES)).alias("piece"))
+    return [bytes(r.piece) for r in found.orderBy(spread(F.col("id")), "id", "place", "piece").collect()]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", per_class: int = TRAINING_ROWS_PER_CLASS) -> QualityModel:
     """Fit on the texts of ``docs`` that ``labels`` marks 1 (good) or 0 (bad).
@@ -97,8 +111,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     At most about ``per_class`` texts of each class are used, chosen by id.
     Of an id with several labels the lowest counts.  Half of the texts build
     the dictionaries, the others fit the curve; without texts of both classes
-    the score is a constant.
+    the score is a constant.  The driver gets a bounded number of pieces for the
+    dictionaries, and of the other texts only their size differences.
     """
+    checkpoint_dir(docs.sparkSession)
     marked = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("label"))
@@ -107,21 +123,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     # The chosen ids are bounded by per_class; the texts are read in one pass.
     rows = texts.join(F.broadcast(chosen), "id").select(
-        "text", "label", (F.pmod(F.xxhash64("id", F.lit("part")), F.lit(2)) == 0).alias("first")
-    ).orderBy(spread(F.col("id")), "text").collect()
-    first = {k: [bytes(r.text or b"") for r in rows if r.label == k and r.first] for k in (0, 1)}
+        "id", "text", "label", (F.pmod(F.xxhash64("id", F.lit("part")), F.lit(2)) == 0).alias("first")).checkpoint()
+    first = {k: _training_pieces(rows.where(F.col("first") & (F.col("label") == k))) for k in (0, 1)}
     model = QualityModel(_dictionary(first[1]), _dictionary(first[0]), 0.0, 0.0)
-    rest = [r for r in rows if not r.first]
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        difference = model.difference()
+        for batch in batches:
+            found = [difference(t.as_py() or b"") for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["label", "difference"])
+
+    rest = rows.where(~F.col("first")).select("label", "text").mapInArrow(
+        differences, f"label {rows.schema['label'].dataType.simpleString()}, difference double"
+    ).orderBy("label", "difference").collect()
     if not rest:
         return model
-    difference = model.difference()
     y = np.array([r.label for r in rest], float)
     # Classes are sampled unevenly; weights restore their shares.
     weight = np.array([counts[r.label] for r in rest], float)
     for k in (0, 1):
         weight[y == k] /= max(1, (y == k).sum())
     weight *= len(rest) / weight.sum()
-    x = np.array([difference(bytes(r.text or b"")) for r in rest])
+    x = np.array([r.difference for r in rest])
     return QualityModel(model.good, model.bad, *_fit_curve(x, y, weight))
 
 

@@ -2,8 +2,9 @@
 
 The paths of each host form a tree of segments.  Segments that vary become
 wildcards, and sibling branches whose labelled pages are blocked at rates that
-don't differ significantly are merged.  A template is rejected when most of its
-labelled pages are blocked, smoothed by the same template on other hosts.
+don't differ significantly are merged, from the leaves up.  A template is
+rejected when most of its labelled pages are blocked, smoothed by the same
+template on other hosts.
 """
 
 from __future__ import annotations
@@ -24,11 +25,9 @@ RULES = (
     ("org/fr/", "allow"),
 )
 
-# A segment stays literal if at least this share of its host's pages have it at
-# its place, or if this many hosts do; others are wildcards.
-LITERAL_SHARE = 0.02
-LITERAL_PAGES = 5
-LITERAL_HOSTS = 10
+# A segment stays literal if more than this share of its host's other pages, or
+# of all pages, have it at its place; others are wildcards.
+LITERAL_SHARE = 0.05
 # Branches differ if their rates are this many standard errors apart.
 SIGNIFICANT = 1.96
 # Pages that a prior rate counts for.
@@ -71,14 +70,15 @@ def path_templates(paths: DataFrame) -> DataFrame:
     segments = paths.select(
         "host", "path", "pages", F.posexplode(F.split("path", "/")).alias("place", "segment"))
     on_host = segments.groupBy("host", "place", "segment").agg(F.sum("pages").alias("pages"))
-    hosts = on_host.groupBy("place", "segment").agg(F.count(F.lit(1)).alias("hosts"))
+    anywhere = on_host.groupBy("place", "segment").agg(F.sum("pages").alias("pages_anywhere"))
     totals = on_host.groupBy("host", "place").agg(F.sum("pages").alias("total"))
+    places = totals.groupBy("place").agg(F.sum("total").alias("total_anywhere"))
     # Both sides of the join below are then shuffled, so that a host with very
     # many pages can be split.
     literal = (
-        on_host.join(hosts, ["place", "segment"]).join(totals, ["host", "place"])
-        .where((F.col("hosts") >= LITERAL_HOSTS) | (F.col("segment") == "") | (
-            (F.col("pages") >= LITERAL_PAGES) & (F.col("pages") >= LITERAL_SHARE * F.col("total"))))
+        on_host.join(anywhere.join(places, "place"), ["place", "segment"]).join(totals, ["host", "place"])
+        .where((F.col("pages_anywhere") > LITERAL_SHARE * F.col("total_anywhere")) | (F.col("segment") == "")
+               | (F.col("pages") - 1 > LITERAL_SHARE * (F.col("total") - 1)))
         .select("host", "place", "segment", F.lit(True).alias("literal")).checkpoint()
     )
     named = segments.join(literal, ["host", "place", "segment"], "left").withColumn(
@@ -96,19 +96,36 @@ def _difference(bad: Column, seen: Column, all_bad: Column, all_seen: Column) ->
     return F.when((seen > 0) & (others > 0), F.when(error > 0, apart / error).otherwise(F.lit(0.0)))
 
 
+def merge_branches(templates: DataFrame) -> DataFrame:
+    """Add ``merged``: the template with the last literal segments given up that tell no rates apart.
+
+    Each step merges branches one segment further up, so there are no more steps
+    than a path has segments.
+    """
+    rows = templates.withColumn("merged", F.col("template"))
+    while True:
+        # The branch point: the last literal segment given up.
+        nodes = rows.groupBy("host", "merged").agg(
+            F.sum("bad").alias("node_bad"), F.sum("labelled").alias("node_labelled")
+        ).withColumn("above", F.regexp_replace("merged", r"[^/*]+((/\*?)*)$", "*$1"))
+        points = nodes.groupBy("host", "above").agg(
+            F.sum("node_bad").alias("all_bad"), F.sum("node_labelled").alias("all_labelled"))
+        differs = _difference(*map(F.col, ("node_bad", "node_labelled", "all_bad", "all_labelled")))
+        steps = nodes.join(points, ["host", "above"]).where(
+            (differs < SIGNIFICANT) & (F.col("above") != F.col("merged"))).select("host", "merged", "above").checkpoint()
+        if steps.isEmpty():
+            return rows
+        rows = rows.join(steps, ["host", "merged"], "left").withColumn(
+            "merged", F.coalesce("above", "merged")).select(*templates.columns, "merged").checkpoint()
+
+
 def template_verdicts(templates: DataFrame) -> DataFrame:
     """``(host, template, merged, rate, verdict)`` for every template of every host.
 
     ``templates`` has one row per ``host`` and ``template`` with its ``labelled``
     pages and how many of them are ``bad``.
     """
-    # The branch point: the last literal segment given up.
-    rows = templates.withColumn("above", F.regexp_replace("template", r"[^/*]+((/\*?)*)$", "*$1"))
-    points = rows.groupBy("host", "above").agg(
-        F.sum("bad").alias("all_bad"), F.sum("labelled").alias("all_labelled"))
-    differs = _difference(*map(F.col, ("bad", "labelled", "all_bad", "all_labelled")))
-    rows = rows.join(points, ["host", "above"]).withColumn(
-        "merged", F.when(differs < SIGNIFICANT, F.col("above")).otherwise(F.col("template")))
+    rows = merge_branches(templates)
     own = rows.groupBy("host", "merged").agg(F.sum("bad").alias("own_bad"), F.sum("labelled").alias("own_labelled"))
     anywhere = rows.groupBy("merged").agg(F.sum("bad").alias("any_bad"), F.sum("labelled").alias("any_labelled"))
     bad, labelled = templates.agg(F.sum("bad"), F.sum("labelled")).first()

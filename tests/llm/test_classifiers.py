@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from logweave.llm import language_id, quality, url_templates
 from tests.llm.conftest import documents
@@ -89,3 +90,37 @@ def test_templates_learn_from_labelled_pages(spark):
         if r.path.startswith("/news/"):
             assert r.verdict == "allow"
     assert url_templates.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_templates_stay_the_same_on_more_hosts(spark):
+    # Made-up addresses: /item/ is on every host, the numbers and one host's /blog/ are not.
+    def pages(copies):
+        urls = [f"http://h{host}-{copy}.example/{'blog' if host == 3 else 'item'}/{host * 100 + n}"
+                for copy in range(copies) for host in range(12) for n in range(12)]
+        return spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+
+    def templates(copies):
+        found = url_templates.path_templates(pages(copies).select(
+            url_templates.host_of(F.col("url")).alias("host"), url_templates.path_of(F.col("url")).alias("path"),
+            F.lit(1).alias("pages"))).collect()
+        return {(r.host, r.path): r.template for r in found if r.host.endswith("-0.example")}
+
+    url_templates.checkpoint_dir(spark)
+    few = templates(1)
+    assert few == templates(10)
+    assert set(few.values()) == {"/item/*", "/blog/*"}
+
+
+def test_branches_merge_up_to_where_rates_differ(spark):
+    rows = [("h", f"/{top}/{middle}/{leaf}", 40, 40 if top == "ads" else 0)
+            for top in ("ads", "news", "maps") for middle in ("a", "b") for leaf in ("x", "y")]
+    found = url_templates.merge_branches(spark.createDataFrame(rows, "host string, template string, labelled long, bad long"))
+    merged = {r.template: r.merged for r in found.collect()}
+    assert merged["/ads/a/x"] == merged["/ads/b/y"] == "/ads/*/*"
+    assert merged["/news/a/x"] != merged["/ads/a/x"]
+
+
+def test_a_small_dictionary_has_text_from_all_over():
+    pieces = [f"{n:04d}".encode() * 256 for n in range(500)]
+    model = quality._dictionary(pieces[:3])
+    assert all(piece[:4] in model for piece in pieces[:3])
