@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Up to this mean a number of copies is found by adding up probabilities.
+_FEW = 64
+# Copies of one row made at a time.
+_BLOCK = 1 << 16
+
 
 def with_partition_index(df: DataFrame, out: str = "partition_index") -> DataFrame:
     """Tag each row with the index of the partition that holds it."""
@@ -34,6 +40,42 @@ def sample_rows(
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
 
 
+def sample_counted_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Sample with replacement that is the same however the rows are partitioned.
+
+    Each row appears Poisson(``fraction``) times, independently of others.  Equal
+    rows are counted first, as the copies of ``n`` of them are Poisson(``n *
+    fraction``) in total; that number is drawn by a hash of the row and ``seed``.
+    This shuffles all rows once, which :func:`sample_rows` doesn't.
+    """
+    columns = [F.col(f"row.`{name}`") for name in df.columns]
+    counted = df.groupBy(F.struct(*(F.col(f"`{name}`") for name in df.columns)).alias("row")).agg(
+        (F.count(F.lit(1)) * F.lit(float(fraction))).alias("mean"))
+
+    def draw(part: str) -> Column:
+        # Null flags tell apart rows whose nulls are in different columns.
+        own = F.xxhash64(F.lit(seed), F.lit(part), *columns, *(c.isNull() for c in columns))
+        return (F.pmod(own, F.lit(1 << 53)) + 0.5) / float(1 << 53)
+
+    mean = F.col("mean")
+    # The number of copies is the first one whose cumulative probability exceeds the draw.
+    steps = F.sequence(F.lit(1), F.ceil(mean + 12 * F.sqrt(mean) + 12).cast("int"))
+    start = F.struct(F.lit(0).cast("long").alias("copies"), F.exp(-mean).alias("p"), F.exp(-mean).alias("below"))
+    few = F.aggregate(steps, start, lambda at, k: F.struct(
+        (at["copies"] + F.when(F.col("u") >= at["below"], 1).otherwise(0)).alias("copies"),
+        (at["p"] * mean / k).alias("p"), (at["below"] + at["p"] * mean / k).alias("below")))["copies"]
+    # Large means: the normal quantile, corrected for the distribution's skew.
+    z = F.sqrt(-2 * F.log("u")) * F.cos(2 * math.pi * draw("angle"))
+    many = F.greatest(F.round(mean + z * F.sqrt(mean) + (z * z - 1) / 6), F.lit(0)).cast("long")
+    drawn = counted.withColumn("u", draw("copies")).where((mean > _FEW) | (F.col("u") >= F.exp(-mean))).select(
+        "row", F.when(mean > _FEW, many).otherwise(few).alias("copies")).where("copies > 0")
+    # Copies of one row are made in blocks, so that no array grows with their number.
+    blocks = drawn.select("row", "copies", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(_BLOCK).cast("long"))).alias("made"))
+    return blocks.select("row", F.explode(F.array_repeat(
+        F.lit(True), F.least(F.col("copies") - F.col("made"), F.lit(_BLOCK)).cast("int"))).alias("copy")).select("row.*")
+
+
 def observe_totals(df: DataFrame, name: str, **totals: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregate totals gathered while the next action runs.
 

@@ -26,6 +26,7 @@ from logweave.operators.grouping import (
     approx_distinct_null_as_one,
     distinct_count_null_as_one,
 )
+from logweave.operators.partitioning import sample_counted_rows
 from logweave.operators.relational import cross_with_distinct, lookup_map
 from logweave.session import scratch_path
 from logweave.sources.tables import read_table
@@ -260,8 +261,11 @@ def news_access_row_count(access: DataFrame) -> DataFrame:
 
 
 def sample_news_access(access: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A with-replacement sample: each row appears Poisson(``fraction``) times."""
-    return access.sample(withReplacement=True, fraction=fraction, seed=seed)
+    """A with-replacement sample: each row appears Poisson(``fraction``) times.
+
+    The same rows and seed give the same sample, however the log is partitioned.
+    """
+    return sample_counted_rows(access, fraction, seed)
 
 
 def offline_report(access: DataFrame, day: str) -> dict[str, DataFrame]:

@@ -18,6 +18,7 @@ from logweave.operators.partitioning import (
     map_partitions,
     observe_totals,
     repartition_rows,
+    sample_counted_rows,
     sample_rows,
     with_partition_index,
 )
@@ -202,3 +203,25 @@ def test_with_position_spreads_a_repeated_row(spark):
     got = sorted(tuple(r) for r in numbered.collect())
     assert [g[0] for g in got] == list(range(1, 3003))
     assert got[0][1:] == ("hot", 80) and got[-1][1:] == ("a", 1)
+
+
+def test_counted_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, null, id % 4000) AS a", "if(id % 5 = 0, null, 'x') AS `b.c`")
+    samples = [sorted(map(str, sample_counted_rows(rows.repartition(n), 0.3, seed).collect()))
+               for n, seed in ((1, 4), (7, 4), (7, 5))]
+    assert samples[0] == samples[1] != samples[2]
+    assert set(samples[0]) <= set(map(str, rows.distinct().collect()))
+    assert all(abs(len(s) - 6000) < 5 * 6000**0.5 for s in samples)
+    assert sample_counted_rows(rows.limit(0), 0.3, 4).count() == 0
+
+
+def test_counted_sample_draws_poisson_numbers(spark):
+    # 400 rows for each number of equal rows: mean and variance are that number times the fraction.
+    for equal in (1, 40, 900):
+        rows = spark.range(400).selectExpr("id", f"explode(sequence(1, {equal})) AS n").select("id")
+        counts = {r.id: r["count"] for r in sample_counted_rows(rows, 0.5, 9).groupBy("id").count().collect()}
+        numbers = [counts.get(i, 0) for i in range(400)]
+        mean = sum(numbers) / 400
+        spread = sum((n - mean) ** 2 for n in numbers) / 399
+        assert abs(mean - equal / 2) < 5 * (equal / 2 / 400) ** 0.5
+        assert 0.6 < spread / (equal / 2) < 1.5
