@@ -1,20 +1,18 @@
 """Readers who viewed several pages and then nothing for an hour, from the topic.
 
-Each known user's open run of views is kept as state with a timer of its own.
-The timer fires when the topic has moved an hour past the last view, so a reader
-is reported then and not at their next visit.
+Each micro-batch joins its views to the runs that were still open and keeps those
+that stay open for the next.  A run is over when the topic has moved an hour past
+its last view, whoever's record moved it, so a reader is reported then and not at
+their next visit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from logweave.session import scratch_path
 from logweave.sources.logs import parse_feed_records
@@ -44,59 +42,74 @@ def join_runs(runs: list[Run]) -> list[Run]:
     for run in sorted(runs, key=lambda r: r.first):
         if joined and run.first - joined[-1].last < QUIET_MS:
             before = joined.pop()
-            run = Run(before.first, max(before.last, run.last), before.pages | run.pages)
-        joined.append(run)
+            before.pages.update(run.pages)
+            joined.append(Run(before.first, max(before.last, run.last), before.pages))
+        else:
+            joined.append(Run(run.first, run.last, set(run.pages)))
     return joined
 
 
-def runs_of(views: pd.DataFrame) -> list[Run]:
-    """The runs in some views ``(at, pageid, has_page)`` of one user, in any order."""
-    views = views.sort_values("at")
-    at, page, has_page = (views[c].to_numpy() for c in ("at", "pageid", "has_page"))
-    edges = [0, *(np.flatnonzero(np.diff(at) >= QUIET_MS) + 1).tolist(), len(at)]
-    return [Run(int(at[i]), int(at[j - 1]), set(page[i:j][has_page[i:j]].tolist()))
-            for i, j in zip(edges, edges[1:], strict=False) if i < j]
+_RUN = StructType().add("first", LongType()).add("last", LongType()).add("pages", ArrayType(LongType()))
 
 
-def follow_reader(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report a user's finished runs and keep the open one, with a timer for the end of its hour.
+@F.udf(returnType=ArrayType(_RUN), useArrow=False)
+def joined_runs(first: list[int], last: list[int], pages: list[list[int]]) -> list[tuple[int, int, list[int]]]:
+    """:func:`join_runs` for one user's runs, given column by column."""
+    return [(r.first, r.last, list(r.pages)) for r in join_runs(list(map(Run, first, last, pages)))]
 
-    Only runs are held, never all views, so a very busy user takes little memory.
-    """
-    runs = [Run(first, last, set(pages)) for first, last, pages in ([state.get] if state.exists else [])]
-    if state.hasTimedOut:
-        state.remove()
-        over = runs
-    else:
-        for frame in frames:
-            runs = join_runs(runs + runs_of(frame))
-        *over, opened = runs
-        state.update((opened.first, opened.last, sorted(opened.pages)))
-        # A timer fires once the watermark, LATENESS_MS behind the newest record, is beyond it.
-        state.setTimeoutTimestamp(opened.last + QUIET_MS - LATENESS_MS - 1)
-    found = [(key[0], r.first, r.last, len(r.pages)) for r in over if len(r.pages) >= LEAST_PAGES]
-    if found:
-        yield pd.DataFrame(found, columns=["userid", "first", "last", "pages"])
-
-
-def quiet_readers(records: DataFrame) -> DataFrame:
-    """A stream of readers ``(userid, first_view, last_view, pages)`` from a stream of topic records.
+
+class QuietReaders:
+    """The readers ``(userid, first_view, last_view, pages)`` reported by a stream, kept in ``path``.
 
     Each run of views with at least ``LEAST_PAGES`` different pages gives one row.
     Time is that of the broker, in whole milliseconds; every record moves it on,
     invalid ones too.  Redelivered copies change nothing.
+
+    A micro-batch writes the runs that it leaves open and the newest time so far
+    to folders of its own, which the next one reads.  A retried batch replaces them.
     """
-    timed = records.withWatermark("broker_ts", f"{LATENESS_MS} milliseconds")
-    views = parse_feed_records(timed).where(
-        F.col("valid") & (F.col("action") == "view") & F.col("userid").isNotNull())
-    runs = views.select(
-        "userid", "broker_ts", F.unix_millis("broker_ts").alias("at"),
-        F.coalesce("pageid", F.lit(0)).alias("pageid"), F.col("pageid").isNotNull().alias("has_page"),
-    ).groupBy("userid").applyInPandasWithState(
-        follow_reader, "userid long, first long, last long, pages long",
-        "first long, last long, pages array<long>", "append", GroupStateTimeout.EventTimeTimeout)
-    return runs.select("userid", F.timestamp_millis("first").alias("first_view"),
-                       F.timestamp_millis("last").alias("last_view"), "pages")
+
+    RUNS_SCHEMA = "userid BIGINT, first BIGINT, last BIGINT, n_pages BIGINT, pages ARRAY<BIGINT>, over BOOLEAN"
+
+    def __init__(self, path: str):
+        self.path, self.reported = path, BatchTables(f"{path}/readers", lambda rows: rows)
+
+    def initialize(self, spark: SparkSession) -> None:
+        self.reported.initialize(spark.createDataFrame([], READERS_SCHEMA))
+
+    def write_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Add a batch of topic records and report the runs whose hour is over."""
+        spark, at = records.sparkSession, F.unix_millis("broker_ts")
+        opened, before = spark.createDataFrame([], self.RUNS_SCHEMA), None
+        if batch_id > 0:
+            opened = spark.read.schema(self.RUNS_SCHEMA).parquet(f"{self.path}/runs/batch_id={batch_id - 1}").where("NOT over")
+            before = spark.read.schema("newest BIGINT").parquet(f"{self.path}/time/batch_id={batch_id - 1}").first()[0]
+        newest = max((t for t in (before, records.agg(F.max(at)).first()[0]) if t is not None), default=None)
+        spark.range(1).select(F.lit(newest).cast("bigint").alias("newest")).write.mode("overwrite").parquet(
+            f"{self.path}/time/batch_id={batch_id}")
+
+        views = parse_feed_records(records).where(
+            F.col("valid") & (F.col("action") == "view") & F.col("userid").isNotNull() & F.col("broker_ts").isNotNull())
+        if before is not None:
+            views = views.where(at >= before - LATENESS_MS)
+        # Views in the same hour of the clock are of one run: a very busy user is
+        # spread over tasks, and a few runs a day meet in one.
+        hourly = views.groupBy("userid", F.floor(at / QUIET_MS).alias("hour")).agg(
+            F.min(at).alias("first"), F.max(at).alias("last"), F.collect_set("pageid").alias("pages"))
+        columns = ["userid", "first", "last", "pages"]
+        per_user = hourly.select(columns).unionByName(opened.select(columns)).groupBy("userid").agg(
+            F.collect_list(F.struct("first", "last", "pages")).alias("runs"))
+        runs = per_user.select("userid", F.inline(joined_runs("runs.first", "runs.last", "runs.pages")))
+        over = F.col("last") + QUIET_MS <= F.lit(newest)
+        n_pages = F.size("pages").cast("bigint")
+        runs.where(~over | (n_pages >= LEAST_PAGES)).select(
+            "userid", "first", "last", n_pages.alias("n_pages"), F.when(~over, F.col("pages")).alias("pages"), over.alias("over"),
+        ).write.mode("overwrite").parquet(f"{self.path}/runs/batch_id={batch_id}")
+
+        found = spark.read.schema(self.RUNS_SCHEMA).parquet(f"{self.path}/runs/batch_id={batch_id}").where("over")
+        self.reported.write(found.select(
+            "userid", F.timestamp_millis("first").alias("first_view"), F.timestamp_millis("last").alias("last_view"),
+            F.col("n_pages").alias("pages")), batch_id)
 
 
 def quiet_readers_job(
@@ -107,12 +120,11 @@ def quiet_readers_job(
     Run again with the same ``out_dir``, a stopped job resumes and reports nobody twice.
     """
     out = out_dir or scratch_path(spark, "quiet-readers")
-    reported = BatchTables(f"{out}/readers", lambda rows: rows)
-    reported.initialize(spark.createDataFrame([], READERS_SCHEMA))
-    readers = quiet_readers(stream_table(spark, tables_dir, "news_feed"))
-    start(readers.writeStream.outputMode("append").foreachBatch(reported.write),
-          f"{out}/checkpoint", trigger).awaitTermination()
-    return reported.read(spark)
+    readers = QuietReaders(out)
+    readers.initialize(spark)
+    records = stream_table(spark, tables_dir, "news_feed")
+    start(records.writeStream.foreachBatch(readers.write_batch), f"{out}/checkpoint", trigger).awaitTermination()
+    return readers.reported.read(spark)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.session import scratch_path
-from logweave.streaming.quiet_readers import QUIET_READERS_SQL, Run, join_runs, quiet_readers_job
+from logweave.streaming.quiet_readers import QUIET_READERS_SQL, QuietReaders, Run, join_runs, quiet_readers_job
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 
@@ -49,6 +49,22 @@ def test_a_stopped_job_reports_each_run_once(spark):
     assert sorted(map(tuple, found.select("userid", minutes, "pages").collect())) == [(1, 6, 6), (1, 40, 5), (3, 0, 5)]
 
 
+def test_users_are_followed_without_a_timer_each(spark):
+    """Made-up records: a batch holds all users' open runs in one table, and a retried one changes nothing."""
+    schema = "topic string, partition int, offset long, broker_ts timestamp, value binary"
+    first = [record(100 * user + n, n, str(user), str(n)) for user in range(50) for n in range(5)]
+    later = [record(9000, 30, "7", "5"), record(9001, 64, "null", "null", "register")]
+    tables, out = scratch_path(spark, "feed"), scratch_path(spark, "readers")
+    for rows, reported in ((first, 0), (later, 49), ([record(9002, 90, "null", "null", "register")], 50)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tables}/news_feed.parquet")
+        assert quiet_readers_job(spark, tables, out_dir=out).count() == reported
+    assert not os.path.exists(f"{out}/checkpoint/state")
+    readers = QuietReaders(out)
+    readers.write_batch(spark.createDataFrame([record(9002, 90, "null", "null", "register")], schema), 2)
+    assert readers.reported.read(spark).where("userid = 7 AND pages = 6").count() == 1
+    assert readers.reported.read(spark).count() == 50
+
+
 def test_runs_join_in_any_order():
     hour = 3_600_000
     parts = [Run(3 * hour, 3 * hour, {3}), Run(0, 10, {1}), Run(hour + 10, hour + 20, {2}), Run(hour + 9, hour + 9, {1})]
