@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from logweave.session import scratch_path
-from logweave.sources.logs import parse_feed_records
 from logweave.sources.tables import stream_table
-from logweave.streaming.feed import VALID_FEED_RECORDS_SQL
+from logweave.streaming.feed import VALID_FEED_RECORDS_SQL, valid_records
 from logweave.streaming.runner import BatchTables, start
 
 QUIET_MS = 3_600_000
@@ -88,8 +87,8 @@ class QuietReaders:
         spark.range(1).select(F.lit(newest).cast("bigint").alias("newest")).write.mode("overwrite").parquet(
             f"{self.path}/time/batch_id={batch_id}")
 
-        views = parse_feed_records(records).where(
-            F.col("valid") & (F.col("action") == "view") & F.col("userid").isNotNull() & F.col("broker_ts").isNotNull())
+        views = valid_records(records).where(
+            (F.col("action") == "view") & F.col("userid").isNotNull() & F.col("broker_ts").isNotNull())
         if before is not None:
             views = views.where(at >= before - LATENESS_MS)
         # Views in the same hour of the clock are of one run: a very busy user is
