@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _FEW = 64
 # Copies of one row made at a time.
 _BLOCK = 1 << 16
+# Rows for one task where each may be a group of its own.
+ROWS_PER_TASK = 1 << 19
 
 
 def with_partition_index(df: DataFrame, out: str = "partition_index") -> DataFrame:
@@ -30,6 +32,16 @@ def repartition_rows(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many partitions give each about ``ROWS_PER_TASK`` rows, at least one per core.
+
+    For grouping by keys that hardly repeat: shuffled by them into this many
+    partitions first, no task's hash table grows with the input.  The rows are
+    counted, which Parquet files answer from their metadata.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+
+
 def sample_rows(
     df: DataFrame, fraction: float, seed: int, with_replacement: bool = True
 ) -> DataFrame:

@@ -9,9 +9,10 @@ Metric definitions follow the site's long-standing reports, including two
 that do not mean what their names suggest: page PV counts every action, and
 the bounce rate divides bounced *users* by *views* of known users.  All
 anonymous visitors together count as one visitor in unique-visitor counts.
-Every job is a single scan with partial (map-side) aggregation; per-user
-work is grouped on (day, user) before any per-day result, so a hot page or a
-hot user never lands whole in one task.
+Every job is a single scan.  Counts are partly aggregated before the shuffle,
+except where visitors hardly repeat; per-user work is grouped on (day, user)
+before any per-day result, so a hot page or a hot user never lands whole in
+one task.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from logweave.operators.grouping import (
     approx_distinct_null_as_one,
     distinct_count_null_as_one,
 )
-from logweave.operators.partitioning import sample_counted_rows
+from logweave.operators.partitioning import repartition_rows, sample_counted_rows, tasks_for
 from logweave.operators.relational import cross_with_distinct, lookup_map
 from logweave.session import scratch_path
 from logweave.sources.tables import read_table
@@ -70,11 +71,16 @@ def daily_page_pv(access: DataFrame, day: str | None = None) -> DataFrame:
     )
 
 
+def _views_by(access: DataFrame, day: str | None, *keys: str) -> DataFrame:
+    """The views, shuffled by ``keys`` so that no task counts more visitors as the log grows."""
+    rows = _on_day(access, day)
+    return repartition_rows(rows.where(_is_view()), tasks_for(rows), *keys)
+
+
 def daily_page_uv(access: DataFrame, day: str | None = None) -> DataFrame:
     """Distinct visitors per (a_date, pageid) over views; anonymous counts as one."""
     return (
-        _on_day(access, day)
-        .where(_is_view())
+        _views_by(access, day, "a_date", "pageid", "userid")
         .groupBy("a_date", "pageid")
         .agg(distinct_count_null_as_one("userid").alias("uv"))
     )
@@ -87,8 +93,7 @@ def section_daily_uv(access: DataFrame, day: str | None = None) -> DataFrame:
     rather than how many views, each section drew that day.
     """
     return (
-        _on_day(access, day)
-        .where(_is_view())
+        _views_by(access, day, "a_date", "section", "userid")
         .groupBy("a_date", "section")
         .agg(distinct_count_null_as_one("userid").alias("uv"))
     )

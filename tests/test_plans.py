@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.operators import partitioning
 from logweave.plans import clicks, devices, news, sales, search, students, words
 from logweave.sources.logs import complete_search_lines
 from logweave.sources.tables import read_table
@@ -56,6 +57,21 @@ def test_partial_aggregation_before_shuffle(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") >= 1
 
 
+def shuffled_first(df) -> list[str]:
+    """The shuffle nearest to the scan, and the aggregations that run before it."""
+    lines = plan_text(df, "simple").splitlines()
+    last = max(n for n, line in enumerate(lines) if "Exchange" in line)
+    return [lines[last], *(line for line in lines[last + 1:] if "Aggregate" in line)]
+
+
+@pytest.mark.parametrize("count", [news.daily_page_uv, news.section_daily_uv])
+def test_tasks_that_count_visitors_grow_in_number_not_in_size(spark, sf0001, monkeypatch, count):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    access = read_table(spark, sf0001, "news_access")
+    exchange, *before = shuffled_first(count(access))
+    assert f", {-(-access.count() // 100)}), REPARTITION_BY_NUM" in exchange and not before
+
+
 def test_top_n_is_limited_per_group_before_the_shuffle(spark, sf0001):
     sales_rows = sales.valid_sales(read_table(spark, sf0001, "revenue_lines"))
     plan = plan_text(sales.top_sales_per_category(sales_rows))
