@@ -58,10 +58,11 @@ def sample_counted_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     Each row appears Poisson(``fraction``) times, independently of others.  Equal
     rows are counted first, as the copies of ``n`` of them are Poisson(``n *
     fraction``) in total; that number is drawn by a hash of the row and ``seed``.
-    This shuffles all rows once, which :func:`sample_rows` doesn't.
+    This counts and shuffles all rows once, which :func:`sample_rows` doesn't.
     """
     columns = [F.col(f"row.`{name}`") for name in df.columns]
-    counted = df.groupBy(F.struct(*(F.col(f"`{name}`") for name in df.columns)).alias("row")).agg(
+    rows = df.select(F.struct(*(F.col(f"`{name}`") for name in df.columns)).alias("row"))
+    counted = repartition_rows(rows, tasks_for(df), "row").groupBy("row").agg(
         (F.count(F.lit(1)) * F.lit(float(fraction))).alias("mean"))
 
     def draw(part: str) -> Column:

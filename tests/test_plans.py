@@ -72,6 +72,15 @@ def test_tasks_that_count_visitors_grow_in_number_not_in_size(spark, sf0001, mon
     assert f", {-(-access.count() // 100)}), REPARTITION_BY_NUM" in exchange and not before
 
 
+def test_sampling_tasks_grow_in_number_not_in_size(spark, sf0001, monkeypatch):
+    access = read_table(spark, sf0001, "news_access")
+    whole = sorted(map(repr, news.sample_news_access(access).collect()))
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    exchange, *before = shuffled_first(news.sample_news_access(access))
+    assert f", {-(-access.count() // 100)}), REPARTITION_BY_NUM" in exchange and not before
+    assert sorted(map(repr, news.sample_news_access(access).collect())) == whole
+
+
 def test_top_n_is_limited_per_group_before_the_shuffle(spark, sf0001):
     sales_rows = sales.valid_sales(read_table(spark, sf0001, "revenue_lines"))
     plan = plan_text(sales.top_sales_per_category(sales_rows))
