token_alignment: tokenize each different word of a group of texts once

Symptom: aligning the tokens of two tokenizers took 1576 CPU seconds per GB of documents, 1333 of them in Python.
Evidence: a profile of one worker shows half of its time in the two tokenizers, which encoded common words again for every text, and the rest in comparing, grouping and writing the same tokens again.
Fix: both tokenizers end a token before a single space, so the different words of each 256 KB of texts are tokenized and grouped once, and a text's groups and links are put together from those of its words. Nothing is remembered from one 256 KB to the next.
Effect: at 0.6 GB of input CPU 1521 -> 1156 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 127 -> 65 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 20454 -> 9381 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 14.76 GB, longest task 756 -> 171 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 974 -> 376 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 93 -> 22 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -18,10 +18,12 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +38,11 @@ RANGE_BYTES = 1 << 16
 FAN = 16
 # Id pairs whose counts may be broadcast (about 64 bytes each); more are joined by shuffling.
 BROADCAST_PAIRS = 500_000
-# Texts whose groups are held at a time.
-_ROWS_AT_ONCE = 128
+# Bytes of texts whose words are held at a time.
+_BYTES_AT_ONCE = 1 << 18
 
 # Both tokenizers end a token before a single space between visible characters.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = re.compile(r" (?<=\S )(?=\S)")
 
 # How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,30 +132,69 @@ def read_groups(groups: list[str]) -> Groups:
     return Groups(*ids, *numbers, ";".join(groups))
 
 
-def count_links(found: Groups) -> tuple[np.ndarray, np.ndarray]:
-    """Each linked id pair, A's id in the upper 32 bits, and how many token pairs it links."""
+def group_links(
+    a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's linked id pairs: the group, the pair with A's id in the upper 32 bits, and how
+    many token pairs it links there.  They are in the order of the groups."""
     # Equal ids of a group are counted first, so that runs of one token stay small.
-    (a, times_a), (b, times_b) = (np.unique(of << 32 | ids, return_counts=True)
-                                  for of, ids in ((found.of_a, found.a), (found.of_b, found.b)))
+    (a, times_a), (b, times_b) = (np.unique(of << 32 | ids, return_counts=True) for of, ids in ((of_a, a), (of_b, b)))
     first, end = (np.searchsorted(b >> 32, a >> 32, side) for side in ("left", "right"))
     partners = end - first
     left = np.repeat(np.arange(len(a)), partners)
     right = np.arange(len(left)) + np.repeat(first - np.cumsum(partners) + partners, partners)
-    pairs, at = np.unique(a[left] << 32 | b[right] & 0xFFFFFFFF, return_inverse=True)
-    times = np.zeros(len(pairs), np.int64)
-    np.add.at(times, at, times_a[left] * times_b[right])
-    return pairs, times
+    return a[left] >> 32, a[left] << 32 | b[right] & 0xFFFFFFFF, times_a[left] * times_b[right]
+
+
+def add_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the times of each."""
+    keys, at = np.unique(keys, return_inverse=True)
+    sums = np.zeros(len(keys), np.int64)
+    np.add.at(sums, at, times)
+    return keys, sums
+
+
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in one array, and how many each list has."""
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.array([*map(len, lists)], np.int64)
+
+
+def bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where parts of these sizes begin, and where the last ends."""
+    return np.append(0, np.cumsum(sizes))
+
+
+def sums_between(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of the values from each position to the next."""
+    return np.diff(bounds(values)[at])
+
+
+class WordGroups(NamedTuple):
+    """The groups of some words.
+
+    ``given_back`` says whether the bytes of A's and B's tokens are those of the word,
+    which has no tokens otherwise.  ``sizes`` are the numbers of tokens of A, of B, and
+    of groups; ``text`` has a ``;`` after each group.  ``links`` lists each word's linked
+    id pairs, by their position in ``pairs``, and how many token pairs each links.
+    """
+
+    given_back: np.ndarray
+    sizes: tuple[np.ndarray, ...]
+    text: pa.StringArray
+    pairs: np.ndarray
+    links: pa.ListArray
 
 
 class Aligner:
-    """The groups of texts; None where the bytes of A's or B's tokens differ from the text's."""
+    """The groups of texts; none where the bytes of A's or B's tokens differ from the text's."""
 
     def __init__(self, byte_level_file: bytes, piece_file: bytes):
         self.tokenizers = byte_level_tokens(byte_level_file), piece_tokens(piece_file)
+        self.parts = [pa.array(t.parts, pa.binary()) for t in self.tokenizers]
         self.sizes = [np.array([*map(len, t.parts)]) for t in self.tokenizers]
         # Each id as text with what follows it: another id of its group, or the end of its side.
-        self.written = [f"{i}{after}" for t, end in zip(self.tokenizers, "|;", strict=True)
-                        for i in range(len(t.parts)) for after in (",", end)]
+        self.written = pa.array([f"{i}{after}" for t, end in zip(self.tokenizers, "|;", strict=True)
+                                 for i in range(len(t.parts)) for after in (",", end)])
 
     def tokens(self, text: str) -> tuple[list[np.ndarray], list[np.ndarray]] | None:
         """The ids of A and B for a space and ``text``, and the bytes where they end."""
@@ -165,22 +206,54 @@ class Aligner:
         ids = [np.array(some, np.int64) for some in ids]
         return ids, [np.cumsum(size[some]) for size, some in zip(self.sizes, ids, strict=True)]
 
-    def write(self, a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> str:
-        """Closed groups as text."""
-        last = [np.append(of[1:] != of[:-1], True) for of in (of_a, of_b)]
+    def write(self, a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> pa.StringArray:
+        """The tokens of closed groups as text, in the order of the groups."""
+        last = [np.append(of[1:] != of[:-1], True)[: len(of)] for of in (of_a, of_b)]
         codes = np.concatenate([2 * a + last[0], 2 * (b + len(self.sizes[0])) + last[1]])
-        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
-        return "".join(map(self.written.__getitem__, codes[order].tolist()))[:-1]
-
-    def groups(self, text: str) -> Groups | None:
-        """The groups of a whole text."""
-        found = self.tokens(text)
-        if found is None:
-            return None
-        ids, ends = found
+        return self.written.take(pa.array(codes[np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")]))
+
+    def word_groups(self, words: list[str]) -> WordGroups:
+        """The groups of each word; no group reaches into the next, as both tokenizers end a token between them."""
+        own = [f" {word}" for word in words]
+        (a, n_a), (b, n_b) = (flat(t.encode(some)) for t, some in zip(self.tokenizers, (own, words), strict=True))
+        same = np.logical_and(*(
+            pc.equal(pc.binary_join(pa.ListArray.from_arrays(bounds(n), parts.take(pa.array(ids))), b""),
+                     pa.array(own, pa.binary())).to_numpy(zero_copy_only=False)
+            for parts, ids, n in ((self.parts[0], a, n_a), (self.parts[1], b, n_b))))
+        a, b, n_a, n_b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)], n_a * same, n_b * same
+        ends = [np.cumsum(size[some]) for size, some in zip(self.sizes, (a, b), strict=True)]
         shared = np.intersect1d(*ends, assume_unique=True)
-        own = *ids, *(np.searchsorted(shared, e) for e in ends)
-        return Groups(*own, self.write(*own))
+        of_a, of_b = (np.searchsorted(shared, e) for e in ends)
+        # The groups up to the end of each word.
+        groups = np.append(0, of_b + 1)[np.cumsum(n_b)]
+        text = pc.binary_join(pa.ListArray.from_arrays(bounds(n_a + n_b), self.write(a, b, of_a, of_b)), "")
+        of, linked, times = group_links(a, b, of_a, of_b)
+        pairs, at = np.unique(linked, return_inverse=True)
+        links = pa.StructArray.from_arrays([pa.array(at), pa.array(times)], ["at", "times"])
+        return WordGroups(same, (n_a, n_b, np.diff(groups, prepend=0)), text, pairs,
+                          pa.ListArray.from_arrays(np.append(0, np.searchsorted(of, groups)), links))
+
+    def columns(self, texts: list[str | None]) -> list[pa.Array]:
+        """The groups of whole texts as Arrow columns, with their links.
+
+        Most words come again and again, so each is tokenized once, and a text's groups
+        are put together from those of its words.
+        """
+        words = [_CUT.split(text) if text else [] for text in texts]
+        n = np.array([*map(len, words)], np.int64)
+        numbers = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        found = self.word_groups([*numbers])
+        whole = sums_between(~found.given_back[at], bounds(n)) == 0
+        at, n = at[np.repeat(whole, n)], n * whole
+        text = pc.binary_join(pa.ListArray.from_arrays(bounds(n), found.text.take(pa.array(at))), "")
+        links = found.links.take(pa.array(at))
+        row = np.repeat(np.repeat(np.arange(len(n)), n), links.value_lengths().to_numpy())
+        linked, times = (c.to_numpy() for c in links.flatten().flatten())
+        keys, times = add_up(row * len(found.pairs) + linked, times)
+        return [*(pa.array(sums_between(size[at], bounds(n))) for size in found.sizes), pc.ascii_rtrim(text, ";"),
+                _pairs(np.searchsorted(keys, np.arange(len(n) + 1) * len(found.pairs)),
+                       found.pairs[keys % len(found.pairs)], times)]
 
     def fragment(self, words: str, skip: int = 0, over: int = 0) -> Fragment | None:
         """The fragment of a range that starts ``skip`` bytes into a space and ``words`` and ends
@@ -199,7 +272,8 @@ class Aligner:
         if not len(shared):
             return Fragment(only(0))
         closed = [(o > 0) & (o < len(shared)) for o in of]
-        between = self.write(*(some[c] for side in (ids, of) for some, c in zip(side, closed, strict=True)))
+        between = "".join(self.write(*(
+            some[c] for side in (ids, of) for some, c in zip(side, closed, strict=True))).to_pylist())[:-1]
         return Fragment(only(0), tuple(between.split(";")) if between else (), only(len(shared)))
 
 
@@ -224,6 +298,10 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
 _ALIGNED = "n_a long, n_b long, n_groups long, groups string, pairs array<struct<pair:long,times:long>>"
 
 
+def _pairs(offsets: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"]))
+
+
 def _columns(texts: Iterable[Groups | None]) -> list[pa.Array]:
     """The groups of texts as Arrow columns, with their links."""
     sizes, written, offsets, links = [], [], [0], []
@@ -231,22 +309,27 @@ def _columns(texts: Iterable[Groups | None]) -> list[pa.Array]:
         sizes.append((len(found.a), len(found.b), int(found.of_a[-1]) + 1) if found else (0, 0, 0))
         written.append(found.text if found else "")
         if found:
-            links.append(count_links(found))
+            links.append(add_up(*group_links(*found[:4])[1:]))
         offsets.append(offsets[-1] + (len(links[-1][0]) if found else 0))
     pairs, times = (np.concatenate(some) for some in zip(*links, strict=True)) if links else (np.zeros(0, np.int64),) * 2
     numbers = np.array(sizes, np.int64).reshape(-1, 3).T
-    links = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
-    return [*map(pa.array, numbers), pa.array(written, pa.string()), pa.ListArray.from_arrays(offsets, links)]
+    return [*map(pa.array, numbers), pa.array(written, pa.string()), _pairs(offsets, pairs, times)]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``_BYTES_AT_ONCE`` of texts each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+    firsts = np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE, prepend=-1))
+    for first, end in pairwise([*firsts.tolist(), len(batch)]):
+        yield batch.slice(first, end - first)
 
 
 def _short_texts(rows: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files)
-        for batch in batches:
-            for at in range(0, len(batch), _ROWS_AT_ONCE):
-                some = batch.slice(at, _ROWS_AT_ONCE)
-                columns = _columns(aligner.groups(t) if t else None for t in some.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([some.column("row"), some.column("id"), *columns], names)
+        for some in chain.from_iterable(map(_slices, batches)):
+            columns = aligner.columns(some.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([some.column("row"), some.column("id"), *columns], names)
 
     names = ["row", "id", "n_a", "n_b", "n_groups", "groups", "pairs"]
     return rows.mapInArrow(run, f"row long, id {rows.schema['id'].dataType.simpleString()}, {_ALIGNED}")

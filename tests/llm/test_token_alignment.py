@@ -85,6 +85,24 @@ def test_ranges_of_any_size_join_to_the_groups_of_the_whole_text():
         assert ";".join(closed_groups(parts[0])) == want
 
 
+def test_each_word_is_tokenized_once():
+    aligner = Aligner(*(open(path, "rb").read() for path in FILES))
+    taken = []
+    aligner.tokenizers = tuple(
+        t._replace(encode=lambda words, encode=t.encode: taken.extend(words) or encode(words)) for t in aligner.tokenizers)
+    # The texts that are given back only in part have no tokens, but share words with others.
+    texts = ["the cat saw the cat", None, "the cat ▁ saw", "", "saw  the cat\n", "▁", "the cat saw the cat"]
+    plain = whole_text_groups()
+    n_a, n_b, n_groups, groups, pairs = (c.to_pylist() for c in aligner.columns(texts))
+    want = [plain(t or "") for t in texts]
+    assert groups == [as_text(g) for g in want]
+    assert [*zip(n_a, n_b, n_groups, strict=True)] == [
+        (sum(len(a) for a, _ in g), sum(len(b) for _, b in g), len(g)) for g in want]
+    assert [{p["pair"]: p["times"] for p in found} for found in pairs] == [
+        Counter(x << 32 | y for a, b in g for x in a for y in b) for g in want]
+    assert len(taken) == len(set(taken)) == 2 * len({"the", "cat", "saw", "▁", "saw  the", "cat\n"})
+
+
 @pytest.mark.parametrize("range_bytes,broadcast_pairs", [(1 << 16, 500_000), (300, 0)])
 def test_documents_equal_whole_text_comparison(spark, corpus, tmp_path, monkeypatch, range_bytes, broadcast_pairs):
     texts = pd.read_parquet(f"{corpus}/documents.parquet")[["doc_id", "text"]].head(300)
