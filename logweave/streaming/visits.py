@@ -69,7 +69,10 @@ class Visits:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per visit so far, open ones included; readable after every batch."""
-        return join_stretches(self.batches.read(spark)).select(
+        newest = self.batches.newest(spark)
+        stretches = self.batches.read(spark, newest)
+        # The stretches of a single batch are joined already.
+        return (join_stretches(stretches) if newest > 0 else stretches).select(
             "userid", F.col("first.broker_ts").alias("visit_start"), F.col("last.broker_ts").alias("visit_end"),
             "views", F.size("page_ids").cast("long").alias("pages"),
             F.col("first.pageid").alias("entry_page"), F.col("last.pageid").alias("exit_page"))

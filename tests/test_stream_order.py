@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +118,22 @@ def test_a_late_view_joins_two_visits(spark):
     land(folder, 3, 25, 2)
     then = visits.visit_sessions_job(spark, folder, out_dir=out).orderBy("visit_start")
     assert [tuple(r)[3:] for r in then.collect()] == [(3, 2, 1, None), (1, 1, 1, 1)]
+
+
+def test_visits_of_one_batch_are_not_joined_again(spark):
+    # Views made up for the test: two visits, and one without a time or page.
+    rows = [("t", 0, n, None if minute is None else datetime(2026, 1, 1, 8, minute), 1, None if minute is None else n, "view")
+            for n, minute in enumerate((0, 10, 45, None))]
+    records = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, broker_ts timestamp, userid long, pageid long, action string")
+    kept = visits.Visits(scratch_path(spark, "one-batch"))
+    kept.batches.initialize(spark.createDataFrame([], visits.STRETCH_SCHEMA))
+    assert kept.read(spark).count() == 0
+    kept.write_batch(records, 0)
+    found = kept.read(spark)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    want = sorted(map(str, found.collect()))
+    assert len(want) == 3
+    # With a second, empty batch they are joined, which changes nothing.
+    kept.write_batch(records.limit(0), 1)
+    assert sorted(map(str, kept.read(spark).collect())) == want
