related_products: as many tasks as the pairs of products need, not as the clicks do

Symptom: counting the pairs of products that share users spills to disk. On 606,000 clicks with a heap of 1200 MB for six cores it spilled 515 MB.
Evidence: the clicks make 20.5 million pairs, but the number of tasks followed the few MB of clicks. A task held up to 390 MB, first to count its pairs before the shuffle, which joined only a third of them, and then to count and sort them after it.
Fix: the number of pairs is worked out first from the products of each user, and they are made and counted in tasks of about half a million pairs each. They are counted once, after the shuffle.
Effect: at 1 GB of input CPU 1146 -> 844 s, shuffle 2.53 -> 6.36 GB, spill 1.41 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 1053 -> 202 MB; at 6 GB of input CPU 4508 -> 3832 s, shuffle 7.82 -> 41.92 GB, spill 7.90 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 238 -> 12 s, peak JVM execution memory of a task 2181 -> 554 MB; with hot keys, at 1 GB of input CPU 960 -> 721 s, shuffle 2.53 -> 6.36 GB, spill 1.41 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 55 -> 4 s, peak JVM execution memory of a task 1053 -> 202 MB.

@@ -32,14 +32,16 @@ def repartition_rows(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
-def tasks_for(df: DataFrame) -> int:
+def tasks_for(df: DataFrame, n_rows: float | None = None) -> int:
     """How many partitions give each about ``ROWS_PER_TASK`` rows, at least one per core.
 
     For grouping by keys that hardly repeat: shuffled by them into this many
     partitions first, no task's hash table grows with the input.  The rows are
-    counted, which Parquet files answer from their metadata.
+    counted, which Parquet files answer from their metadata, unless ``n_rows`` gives
+    the number to plan for.
     """
-    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+    n_rows = df.count() if n_rows is None else n_rows
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
 
 
 def sample_rows(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.partitioning import repartition_rows, tasks_for
 from logweave.operators.ranking import top_n_per_group
 from logweave.plans.search import SEARCH_LOG_PARSE_SQL
 from logweave.sources.logs import SPACE, ad_click_user, complete_search_lines, parse_product_clicks
@@ -98,23 +99,33 @@ def shared_user_pairs(clicks: DataFrame, part_size: int = PART_SIZE) -> DataFram
     ``clicks`` has each ``(user_name, product)`` once.  The products of a user with
     more than ``part_size`` are dealt into parts, and each pair of parts is joined
     on its own, so that a very busy user is spread over tasks.
+
+    Far more pairs are made than there are clicks, so their number decides how many
+    tasks make and count them.  They are counted after the shuffle only, as the few
+    users of one task seldom share a pair.  No pair fills a task of its own, as it
+    comes once per user at most.
     """
-    busy = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_size)
+    users = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
+    n_pairs = users.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
+    tasks = tasks_for(clicks, n_pairs or 0)
+    busy = users.where(F.col("n") > part_size)
     dealt = clicks.join(busy, "user_name", "left").select(
         "user_name", "product", F.coalesce(F.ceil(F.col("n") / part_size), F.lit(1)).alias("parts"))
     own = F.pmod(F.xxhash64("product"), F.col("parts"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     rows = dealt.select("user_name", "product", own.alias("row"), every.alias("column"))
     columns = dealt.select("user_name", F.col("product").alias("other"), own.alias("column"), every.alias("row"))
-    return rows.join(columns, ["user_name", "row", "column"]).where(F.col("product") < F.col("other")).groupBy(
-        "product", "other").agg(F.count(F.lit(1)).alias("shared_users"))
+    keys = ["user_name", "row", "column"]
+    pairs = repartition_rows(rows, tasks, *keys).join(repartition_rows(columns, tasks, *keys), keys).where(
+        F.col("product") < F.col("other")).select("product", "other")
+    return repartition_rows(pairs, tasks, "product", "other").groupBy("product", "other").agg(
+        F.count(F.lit(1)).alias("shared_users"))
 
 
 def related_products(product_events: DataFrame, most: int = 3) -> DataFrame:
     """For each product, the ``most`` others that most of its users also clicked.
 
-    Each pair of products is counted once, in each task before the shuffle, and
-    then listed under both.
+    Each pair of products is counted once and then listed under both.
     """
     clicks = parse_product_clicks(product_events).where(
         (F.col("user_name") != "") & (F.col("product") != "")).select("user_name", "product").distinct()

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from logweave.operators import partitioning
 from logweave.plans.audiences import shared_user_pairs
 
 
@@ -24,3 +25,16 @@ def test_a_busy_user_uses_all_tasks(spark):
     clicks = spark.range(6000).select(F.lit("busy").alias("user_name"), F.col("id").cast("string").alias("product"))
     pairs = shared_user_pairs(clicks)
     assert pairs.agg(F.count(F.lit(1)), F.max("shared_users")).first() == (6000 * 5999 // 2, 1)
+
+
+def test_more_pairs_are_counted_in_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1000)
+    clicks = spark.range(400 * 20).select(
+        (F.col("id") % 400).cast("string").alias("user_name"), F.floor(F.col("id") / 400).alias("n")).select(
+        "user_name", F.concat_ws("-", F.col("user_name") % 100, "n").alias("product"))
+    # 400 users of 20 products each, every product of four users.
+    pairs = shared_user_pairs(clicks)
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * 190 and max(sizes) <= 1000
+    assert pairs.where("shared_users <> 4").count() == 0
+    assert shared_user_pairs(clicks.limit(0)).count() == 0
